@@ -216,3 +216,28 @@ CLASS_DISTRIBUTION_SQL = f"""
 SELECT behavioral_category, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
 FROM ({_sql.SAMPLES}) WHERE behavioral_category IS NOT NULL GROUP BY behavioral_category
 """
+
+
+def adaptive_lowpass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each animal's raw axes after the zero-phase Butterworth low-pass at its planned cutoff."""
+    from herdsense.operators.lowpass import adaptive_lowpass as lowpass
+
+    out = lowpass(_samples(spark, data_dir))
+    return out.select(F.col("sample_id").alias("reading_id"), "subject", "x", "y", "z", "filtered")
+
+
+def enrich_samples_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low-passed samples with gravity units, magnitude, ENMO and table-wide ODBA.
+
+    The filtered samples are materialised once (reliable checkpoint), since
+    both the table-wide means and the per-row values read them.
+    """
+    from herdsense.operators.lowpass import adaptive_lowpass as lowpass
+    from herdsense.tables import cut_lineage
+
+    filtered = cut_lineage(lowpass(_samples(spark, data_dir)).drop("filtered"))
+    e = posture.enrich_global(filtered)
+    return e.select(
+        "sample_id", "subject", "local_ts", "x_g", "y_g", "z_g", "mag", "enmo", "odba", "behavioral_category",
+        "cutoff_hz",
+    )

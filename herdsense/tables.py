@@ -50,3 +50,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably (survives executor loss) and drop its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ensure_package_on_workers(spark: SparkSession) -> None:
+    """Make ``herdsense`` importable in Python workers (needed by pandas UDFs).
+
+    A cluster deployment ships the package with ``--py-files`` or installs
+    it on the nodes.  A local-mode session gets a zip of the package added
+    with ``addPyFile`` once per context.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_herdsense_shipped", False):
+        return
+    if sc.master.startswith("local"):
+        import shutil
+
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        out_dir = tempfile.mkdtemp(prefix="herdsense-pkg-")
+        archive = shutil.make_archive(
+            os.path.join(out_dir, "herdsense"), "zip", os.path.dirname(pkg_dir), os.path.basename(pkg_dir)
+        )
+        sc.addPyFile(archive)
+    sc._herdsense_shipped = True
