@@ -37,15 +37,8 @@ def with_positions(
     local = F.row_number().over(Window.partitionBy(*part, block).orderBy(*_cols(order)))
     ranked = df.withColumn("_local_pos", local)
     counts = df.groupBy(*part, block).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy(*part).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_n")
+    running = Window.partitionBy(*part).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0))).drop("_n")
     return (
         ranked.join(offsets, on=[*part, block], how="inner")
         .withColumn(out, (F.col("_offset") + F.col("_local_pos")).cast("long"))
