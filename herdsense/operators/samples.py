@@ -81,3 +81,15 @@ def time_buckets(samples: DataFrame, width_s: int = 10) -> DataFrame:
     return samples.select("sample_id", "subject", micros_to_ntz(start).alias("bucket_start"))
 
 
+
+
+def parse_timestamps(df: DataFrame, text_col: str, out: str = "local_ts",
+                     fmt: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> DataFrame:
+    """Parse reading times written as text into zoneless timestamps.
+
+    Null text gives null; malformed text fails the job (ANSI parsing).  The
+    result does not depend on the session time zone.
+    """
+    from herdsense.functions.timecols import parse_ntz
+
+    return df.withColumn(out, parse_ntz(text_col, fmt))
