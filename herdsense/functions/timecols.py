@@ -39,7 +39,7 @@ def micros_to_ntz(us: Column | str) -> Column:
     days = F.floor(us / F.lit(MICROS_PER_DAY)).cast("int")
     rest = F.pmod(us, F.lit(MICROS_PER_DAY))
     secs = (rest.cast("decimal(20,0)") / F.lit(MICROS_PER_SECOND)).cast("decimal(18,6)")
-    return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(days, F.lit(0), F.lit(0), secs)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(days, F.lit(0), F.lit(0), secs)
 
 
 def bucket_micros(us: Column, width_us: Column | int) -> Column:
