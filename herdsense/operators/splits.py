@@ -29,10 +29,12 @@ def split_hash(seed: int, key_cols: Sequence[str]) -> Column:
     return F.md5(F.concat_ws("|", *parts))
 
 
-def ranked(df: DataFrame, key_cols: Sequence[str], seed: int, class_col: str | None = None) -> DataFrame:
-    """Add ``_rank``: 1-based position in the seeded random order (within ``class_col``)."""
+def ranked(
+    df: DataFrame, key_cols: Sequence[str], seed: int, class_col: str | None = None, group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``_rank``: 1-based position in the seeded random order (within groups and ``class_col``)."""
     h = df.withColumn("_hash", split_hash(seed, key_cols)).withColumn("_bucket", F.substring("_hash", 1, HASH_PREFIX))
-    part = [class_col] if class_col else []
+    part = [*group_cols, *([class_col] if class_col else [])]
     return with_positions(h, part, "_bucket", ["_hash", *key_cols], out="_rank").drop("_bucket")
 
 
@@ -41,22 +43,32 @@ def exact_count(share: float, n: Column) -> Column:
     return F.ceil(F.lit(Decimal(str(share))) * n.cast("decimal(20,0)")).cast("long")
 
 
-def random_split(df: DataFrame, key_cols: Sequence[str], test_share: float = 0.2, seed: int = 42) -> DataFrame:
-    """Add ``split``: exactly ``ceil(test_share * n)`` rows are ``test``."""
-    r = ranked(df, key_cols, seed)
-    n_test = exact_count(test_share, df.select(F.count(F.lit(1))).scalar())
-    return r.withColumn("split", F.when(F.col("_rank") <= n_test, "test").otherwise("train")).drop("_rank", "_hash")
+def random_split(
+    df: DataFrame, key_cols: Sequence[str], test_share: float = 0.2, seed: int = 42, group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``split``: exactly ``ceil(test_share * n)`` rows (per group) are ``test``."""
+    group_cols = list(group_cols)
+    r = ranked(df, key_cols, seed, None, group_cols)
+    if not group_cols:
+        n_test = exact_count(test_share, df.select(F.count(F.lit(1))).scalar())
+        return r.withColumn("split", F.when(F.col("_rank") <= n_test, "test").otherwise("train")).drop("_rank", "_hash")
+    sizes = df.groupBy(*group_cols).agg(exact_count(test_share, F.count(F.lit(1))).alias("_n_test"))
+    r = r.join(sizes, group_cols, "inner")
+    return r.withColumn("split", F.when(F.col("_rank") <= F.col("_n_test"), "test").otherwise("train")).drop(
+        "_rank", "_hash", "_n_test"
+    )
 
 
-def class_quotas(df: DataFrame, class_col: str, test_share: float) -> DataFrame:
+def class_quotas(df: DataFrame, class_col: str, test_share: float, group_cols: Sequence[str] = ()) -> DataFrame:
     """Per class: size and test quota by largest remainder, summing to ``ceil(share * n)``.
 
     Also ``stratified``: false when a class has one row or a side would have
     fewer rows than classes, in which case only the total is kept.
     """
     t = F.lit(Decimal(str(test_share)))
-    sizes = df.groupBy(class_col).agg(F.count(F.lit(1)).alias("n_class"))
-    w_all = Window.partitionBy()
+    group_cols = list(group_cols)
+    sizes = df.groupBy(*group_cols, class_col).agg(F.count(F.lit(1)).alias("n_class"))
+    w_all = Window.partitionBy(*group_cols)
     exact = t * F.col("n_class").cast("decimal(20,0)")
     q = (
         sizes.withColumn("_floor", F.floor(exact).cast("long"))
@@ -65,7 +77,10 @@ def class_quotas(df: DataFrame, class_col: str, test_share: float) -> DataFrame:
         .withColumn("_k", F.count(F.lit(1)).over(w_all))
         .withColumn("n_test_total", exact_count(test_share, F.col("_total")))
         .withColumn("_left", F.col("n_test_total") - F.sum("_floor").over(w_all))
-        .withColumn("_order", F.row_number().over(Window.orderBy(F.col("_frac").desc(), F.col(class_col))))
+        .withColumn(
+            "_order",
+            F.row_number().over(Window.partitionBy(*group_cols).orderBy(F.col("_frac").desc(), F.col(class_col))),
+        )
     )
     stratified = (
         (F.min("n_class").over(w_all) > 1)
@@ -73,6 +88,7 @@ def class_quotas(df: DataFrame, class_col: str, test_share: float) -> DataFrame:
         & (F.col("_total") - F.col("n_test_total") >= F.col("_k"))
     )
     return q.select(
+        *group_cols,
         class_col,
         "n_class",
         (F.col("_floor") + (F.col("_order") <= F.col("_left")).cast("long")).alias("quota"),
@@ -82,15 +98,23 @@ def class_quotas(df: DataFrame, class_col: str, test_share: float) -> DataFrame:
 
 
 def stratified_split(
-    df: DataFrame, key_cols: Sequence[str], class_col: str, test_share: float = 0.3, seed: int = 42
+    df: DataFrame,
+    key_cols: Sequence[str],
+    class_col: str,
+    test_share: float = 0.3,
+    seed: int = 42,
+    group_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``split`` keeping class shares; falls back to a plain exact split when needed."""
-    quotas = class_quotas(df, class_col, test_share)
-    by_class = ranked(df, key_cols, seed, class_col).join(
-        quotas.select(class_col, "quota", "stratified", "n_test_total"), class_col, "inner"
+    """Add ``split`` keeping class shares (per group); falls back to a plain exact split when needed."""
+    group_cols = list(group_cols)
+    quotas = class_quotas(df, class_col, test_share, group_cols)
+    by_class = ranked(df, key_cols, seed, class_col, group_cols).join(
+        quotas.select(*group_cols, class_col, "quota", "stratified", "n_test_total"), [*group_cols, class_col], "inner"
+    )
+    overall = ranked(df, key_cols, seed, None, group_cols).select(
+        *group_cols, *key_cols, F.col("_rank").alias("_all_rank")
     )
-    overall = ranked(df, key_cols, seed).select(*key_cols, F.col("_rank").alias("_all_rank"))
-    joined = by_class.join(overall, list(key_cols), "inner")
+    joined = by_class.join(overall, [*group_cols, *key_cols], "inner")
     is_test = F.when(F.col("stratified"), F.col("_rank") <= F.col("quota")).otherwise(
         F.col("_all_rank") <= F.col("n_test_total")
     )
