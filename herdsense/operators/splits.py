@@ -123,7 +123,9 @@ def stratified_split(
     )
 
 
-def stratified_folds(df: DataFrame, key_cols: Sequence[str], class_col: str, k: int = 3, seed: int = 42) -> DataFrame:
-    """Add ``fold`` in ``0..k-1``: within-class seeded rank modulo ``k``."""
-    r = ranked(df, key_cols, seed, class_col)
+def stratified_folds(
+    df: DataFrame, key_cols: Sequence[str], class_col: str, k: int = 3, seed: int = 42, group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``fold`` in ``0..k-1``: within-class (and group) seeded rank modulo ``k``."""
+    r = ranked(df, key_cols, seed, class_col, list(group_cols))
     return r.withColumn("fold", F.pmod(F.col("_rank") - 1, F.lit(int(k))).cast("int")).drop("_rank", "_hash")
