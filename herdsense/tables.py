@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,8 +61,17 @@ def ensure_package_on_workers(spark: SparkSession) -> None:
     with ``addPyFile`` once per context.
     """
     sc = spark.sparkContext
-    if getattr(sc, "_herdsense_shipped", False):
-        return
+    with _SHIP_LOCK:
+        if getattr(sc, "_herdsense_shipped", False):
+            return
+        _ship(sc)
+        sc._herdsense_shipped = True
+
+
+_SHIP_LOCK = threading.Lock()
+
+
+def _ship(sc) -> None:
     if sc.master.startswith("local"):
         import shutil
 
@@ -71,4 +81,3 @@ def ensure_package_on_workers(spark: SparkSession) -> None:
             os.path.join(out_dir, "herdsense"), "zip", os.path.dirname(pkg_dir), os.path.basename(pkg_dir)
         )
         sc.addPyFile(archive)
-    sc._herdsense_shipped = True
