@@ -7,7 +7,7 @@ cross join) is planned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdsense.functions.motion import COUNTS_PER_G, enmo, l1_norm, magnitude, to_gravity
@@ -22,24 +22,29 @@ def with_gravity(samples: DataFrame, scale: float = COUNTS_PER_G) -> DataFrame:
     )
 
 
-def axis_means(with_g: DataFrame) -> dict[str, Column]:
-    """Table-wide means of the gravity axes, as scalar-subquery columns."""
+def _with_axis_means(with_g: DataFrame) -> DataFrame:
+    """Attach the table-wide gravity-axis means as one struct column ``_means``.
+
+    The means are one scalar subquery (a single small aggregate job); holding
+    them in one column keeps the plan from running it once per axis.
+    """
     means = with_g.select(
         F.struct(*[F.avg(f"{a}_g").alias(a) for a in ("x", "y", "z")]).alias("m")
     ).scalar()
-    return {a: means.getField(a) for a in ("x", "y", "z")}
+    return with_g.withColumn("_means", means)
 
 
 def center_axes(with_g: DataFrame) -> DataFrame:
     """Add ``x_c, y_c, z_c``: each gravity axis minus its table-wide mean."""
-    m = axis_means(with_g)
-    return with_g.withColumns({f"{a}_c": F.col(f"{a}_g") - m[a] for a in ("x", "y", "z")})
+    m = _with_axis_means(with_g)
+    return m.withColumns({f"{a}_c": F.col(f"{a}_g") - F.col(f"_means.{a}") for a in ("x", "y", "z")}).drop("_means")
 
 
 def with_global_odba(with_g: DataFrame) -> DataFrame:
     """Add ``odba``: sum of absolute deviations of the axes from the table-wide means."""
-    m = axis_means(with_g)
-    return with_g.withColumn("odba", l1_norm(*[F.col(f"{a}_g") - m[a] for a in ("x", "y", "z")]))
+    m = _with_axis_means(with_g)
+    dev = [F.col(f"{a}_g") - F.col(f"_means.{a}") for a in ("x", "y", "z")]
+    return m.withColumn("odba", l1_norm(*dev)).drop("_means")
 
 
 def enrich_global(samples: DataFrame, scale: float = COUNTS_PER_G) -> DataFrame:
