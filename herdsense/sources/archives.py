@@ -1,0 +1,140 @@
+"""Distributed ingest of landed ZIP archives holding Excel workbooks.
+
+``binaryFile`` lists the ``*.zip`` files directly in the landing folder (the
+name test is case-sensitive, sub-folders are not read).  Each archive is
+opened inside one task (``mapInPandas``); its members are selected by the
+landing rules before anything is inflated, and the first sheet of each
+selected workbook becomes typed sample rows, by column name.  A damaged
+archive or workbook yields one error row and the rest is kept.  Legacy
+``.xls`` needs the optional ``xlrd`` package; without it an ``.xls`` member
+is an error row.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import zipfile
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from herdsense.sources.landing import PROCESSED_PREFIX, WORKBOOK_SUFFIXES
+from herdsense.sources.workbook import excel_serial_to_datetime, first_sheet_rows
+from herdsense.tables import ensure_package_on_workers
+
+SAMPLE_FIELDS = ("subject", "local_ts", "x", "y", "z", "behavioral_category")
+
+RAW_SCHEMA = (
+    "archive string, member string, row_no int, subject string, local_ts timestamp_ntz, "
+    "x double, y double, z double, behavioral_category string, error string"
+)
+
+
+def selected_member(name: str) -> bool:
+    """Workbook suffix and an immediate parent folder starting with ``Processed``."""
+    parts = name.split("/")
+    return name.endswith(WORKBOOK_SUFFIXES) and len(parts) >= 2 and parts[-2].startswith(PROCESSED_PREFIX)
+
+
+def _as_float(v):
+    if v is None or isinstance(v, bool):
+        return None
+    try:
+        return float(v)
+    except (TypeError, ValueError):
+        return None
+
+
+def _as_time(v, date1904: bool):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        return excel_serial_to_datetime(v, date1904)
+    return pd.Timestamp(str(v)).to_pydatetime()
+
+
+def _workbook_rows(archive: str, member: str, data: bytes) -> list[dict]:
+    if member.endswith(".xls"):
+        try:
+            frame = pd.read_excel(io.BytesIO(data), engine="xlrd")
+        except ImportError as exc:
+            raise ValueError("legacy .xls needs the xlrd package") from exc
+        rows = [list(frame.columns)] + frame.astype(object).where(frame.notna(), None).values.tolist()
+        date1904 = False
+    else:
+        rows, date1904 = first_sheet_rows(data)
+    if not rows:
+        return []
+    header = [str(h) if h is not None else "" for h in rows[0]]
+    pos = {name: header.index(name) for name in SAMPLE_FIELDS if name in header}
+    out = []
+    for i, r in enumerate(rows[1:], start=2):
+        def get(name):
+            j = pos.get(name)
+            return r[j] if j is not None and j < len(r) else None
+
+        label = get("behavioral_category")
+        subject = get("subject")
+        out.append({
+            "archive": archive, "member": member, "row_no": i,
+            "subject": None if subject is None else str(subject),
+            "local_ts": _as_time(get("local_ts"), date1904),
+            "x": _as_float(get("x")), "y": _as_float(get("y")), "z": _as_float(get("z")),
+            "behavioral_category": None if label is None else str(label),
+            "error": None,
+        })
+    return out
+
+
+def _read_archives(batches):
+    for pdf in batches:
+        rows: list[dict] = []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            try:
+                with zipfile.ZipFile(io.BytesIO(content)) as z:
+                    names = [n for n in z.namelist() if not n.endswith("/") and selected_member(n)]
+                    if not [n for n in z.namelist() if not n.endswith("/")]:
+                        rows.append(_error(path, None, "archive has no members"))
+                    for name in sorted(names):
+                        try:
+                            got = _workbook_rows(path, name, z.read(name))
+                            rows.extend(got if got else [_error(path, name, "workbook has no rows")])
+                        except Exception as exc:  # a damaged workbook must not stop the archive
+                            rows.append(_error(path, name, f"{type(exc).__name__}: {exc}"))
+            except Exception as exc:  # nor a damaged archive the ingest
+                rows.append(_error(path, None, f"{type(exc).__name__}: {exc}"))
+        if rows:
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in RAW_SCHEMA.split(", ")])
+
+
+def _error(archive, member, message) -> dict:
+    return {"archive": archive, "member": member, "row_no": None, "subject": None, "local_ts": None,
+            "x": None, "y": None, "z": None, "behavioral_category": None, "error": message}
+
+
+def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every selected workbook in the ``*.zip`` archives directly in ``folder``.
+
+    Data rows have a null ``error``; each unreadable archive or workbook
+    gives one row with the message and null data.  A missing folder raises.
+    """
+    ensure_package_on_workers(spark)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+    root = files.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    qualified = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString()
+    direct = files.where(F.regexp_replace("path", r"/[^/]*$", "") == F.lit(qualified.rstrip("/")))
+    spread = direct.select("path", "content").repartition(max(1, spark.sparkContext.defaultParallelism), "path")
+    return spread.mapInPandas(_read_archives, RAW_SCHEMA)
+
+
+def samples_and_errors(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split reader output into sample rows (NaN axes as null) and error rows."""
+    data = raw.where(F.col("error").isNull()).select(
+        "archive", "member", "row_no", *[
+            F.when(~F.isnan(c), F.col(c)).alias(c) if c in ("x", "y", "z") else F.col(c) for c in SAMPLE_FIELDS
+        ],
+    )
+    errors = raw.where(F.col("error").isNotNull()).select("archive", "member", "error")
+    return data, errors

@@ -1,0 +1,86 @@
+"""Reading the first sheet of an ``.xlsx`` workbook with the standard library.
+
+An ``.xlsx`` file is a ZIP of XML parts.  The first sheet is the first
+``<sheet>`` of ``xl/workbook.xml``, resolved through the workbook
+relationships.  Cells may hold shared strings, inline strings, numbers or
+booleans; omitted cells are missing.  Numbers in a time column are Excel
+serial dates (1900 or 1904 system), rounded to the millisecond.  Runs inside
+Spark tasks, one workbook at a time.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import posixpath
+import re
+import zipfile
+import xml.etree.ElementTree as ET
+
+NS = {
+    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+    "pr": "http://schemas.openxmlformats.org/package/2006/relationships",
+}
+_REF = re.compile(r"([A-Z]+)(\d+)")
+
+
+def _col_index(letters: str) -> int:
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _text(el) -> str:
+    return "".join(t.text or "" for t in el.iter(f"{{{NS['m']}}}t"))
+
+
+def first_sheet_rows(data: bytes) -> tuple[list[list[object]], bool]:
+    """All rows of the first sheet as lists (header first), and whether dates use 1904."""
+    with zipfile.ZipFile(io.BytesIO(data)) as z:
+        wb = ET.fromstring(z.read("xl/workbook.xml"))
+        pr = wb.find("m:workbookPr", NS)
+        date1904 = pr is not None and pr.get("date1904") in ("1", "true")
+        sheet = wb.find("m:sheets/m:sheet", NS)
+        if sheet is None:
+            raise ValueError("workbook has no sheets")
+        rid = sheet.get(f"{{{NS['r']}}}id")
+        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        target = next(r.get("Target") for r in rels.findall("pr:Relationship", NS) if r.get("Id") == rid)
+        path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+        shared: list[str] = []
+        if "xl/sharedStrings.xml" in z.namelist():
+            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
+            shared = [_text(si) for si in sst.findall("m:si", NS)]
+        ws = ET.fromstring(z.read(path))
+    rows: list[list[object]] = []
+    for row in ws.iterfind("m:sheetData/m:row", NS):
+        values: dict[int, object] = {}
+        for i, c in enumerate(row.findall("m:c", NS)):
+            ref = c.get("r")
+            col = _col_index(_REF.match(ref).group(1)) if ref else i
+            kind = c.get("t")
+            v = c.find("m:v", NS)
+            if kind == "inlineStr":
+                values[col] = _text(c.find("m:is", NS))
+            elif v is None or v.text is None:
+                continue
+            elif kind == "s":
+                values[col] = shared[int(v.text)]
+            elif kind in ("str", "e"):
+                values[col] = v.text
+            elif kind == "b":
+                values[col] = v.text == "1"
+            else:
+                values[col] = float(v.text)
+        width = max(values) + 1 if values else 0
+        rows.append([values.get(k) for k in range(width)])
+    return rows, date1904
+
+
+def excel_serial_to_datetime(value: float, date1904: bool = False) -> dt.datetime:
+    """Excel serial day number to a zoneless time, rounded to the millisecond."""
+    base = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
+    ms = round(value * 86_400_000)
+    return base + dt.timedelta(milliseconds=ms)

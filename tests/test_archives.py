@@ -1,0 +1,122 @@
+"""Round trip: workbooks written into ZIP archives are read back as sample rows."""
+
+import datetime as dt
+import io
+import os
+import tempfile
+import zipfile
+from xml.sax.saxutils import escape
+
+import pytest
+
+from herdsense.sources.archives import read_archive_folder, samples_and_errors
+from herdsense.sources.workbook import excel_serial_to_datetime, first_sheet_rows
+
+
+def _col(i):
+    s = ""
+    i += 1
+    while i:
+        i, r = divmod(i - 1, 26)
+        s = chr(65 + r) + s
+    return s
+
+
+def make_xlsx(rows, shared=True):
+    """A minimal workbook whose first sheet holds ``rows`` (made up for the test)."""
+    strings, cells = [], []
+    for r, row in enumerate(rows, start=1):
+        cs = []
+        for c, v in enumerate(row):
+            ref = f"{_col(c)}{r}"
+            if v is None:
+                continue
+            if isinstance(v, str):
+                if shared:
+                    strings.append(v)
+                    cs.append(f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>')
+                else:
+                    cs.append(f'<c r="{ref}" t="inlineStr"><is><t>{escape(v)}</t></is></c>')
+            else:
+                cs.append(f'<c r="{ref}"><v>{v!r}</v></c>')
+        cells.append(f'<row r="{r}">{"".join(cs)}</row>')
+    m = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("[Content_Types].xml", "<Types/>")
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{m}" xmlns:r="{rel}"><sheets>'
+                   f'<sheet name="S1" sheetId="1" r:id="rId1"/><sheet name="S2" sheetId="2" r:id="rId2"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId2" Target="worksheets/sheet2.xml"/>'
+                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{m}"><sheetData>{"".join(cells)}</sheetData></worksheet>')
+        z.writestr("xl/worksheets/sheet2.xml", f'<worksheet xmlns="{m}"><sheetData/></worksheet>')
+        if strings:
+            z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{m}">' + "".join(f"<si><t>{escape(s)}</t></si>" for s in strings) + "</sst>")
+    return buf.getvalue()
+
+
+def serial(t):
+    return (t - dt.datetime(1899, 12, 30)).total_seconds() / 86400
+
+
+T = dt.datetime(2024, 3, 1, 12, 0, 0)
+HEAD = ["subject", "local_ts", "x", "y", "z", "behavioral_category"]
+ONE = [HEAD, ["A1", serial(T), 1.0, 2.0, 16384.0, "Grazing"], ["A1", serial(T + dt.timedelta(seconds=0.1)), 3.0, None, 5.0, None]]
+TWO = [["z", "x", "y", "local_ts", "subject"], [7.0, 8.0, 9.0, "2024-03-01 12:00:01.5", "B2"]]
+
+
+def _zip(path, members):
+    with zipfile.ZipFile(path, "w") as z:
+        for name, data in members.items():
+            z.writestr(name, data)
+
+
+@pytest.fixture()
+def landing():
+    root = tempfile.mkdtemp(prefix="herdsense-landing-")
+    book = make_xlsx(ONE)
+    _zip(os.path.join(root, "a.zip"), {
+        "Processed/one.xlsx": book,
+        "farm/Processed_2/two.xlsx": make_xlsx(TWO, shared=False),
+        "Processed/sub/three.xlsx": book,
+        "processed/four.xlsx": book,
+        "five.xlsx": book,
+        "Processed/notes.txt": b"not a workbook",
+        "Processed/bad.xlsx": b"this is not a zip",  # deliberately corrupt, made up for the test
+        "Processed/old.xls": b"\xd0\xcf\x11\xe0 legacy",  # made-up legacy bytes
+    })
+    with open(os.path.join(root, "broken.zip"), "wb") as fh:
+        fh.write(b"PK\x03\x04 truncated")  # deliberately broken archive
+    _zip(os.path.join(root, "b.ZIP"), {"Processed/one.xlsx": book})
+    os.makedirs(os.path.join(root, "nested"))
+    _zip(os.path.join(root, "nested", "c.zip"), {"Processed/one.xlsx": book})
+    return root
+
+
+def test_first_sheet_and_serial_dates():
+    rows, date1904 = first_sheet_rows(make_xlsx(ONE))
+    assert rows[0] == HEAD and not date1904
+    assert excel_serial_to_datetime(rows[1][1]) == T
+    assert rows[2][3] is None
+
+
+def test_archive_round_trip(spark, landing):
+    data, errors = samples_and_errors(read_archive_folder(spark, landing))
+    got = sorted((r.member, r.row_no, r.subject, r.local_ts, r.x, r.y, r.z, r.behavioral_category) for r in data.collect())
+    assert got == [
+        ("Processed/one.xlsx", 2, "A1", T, 1.0, 2.0, 16384.0, "Grazing"),
+        ("Processed/one.xlsx", 3, "A1", T + dt.timedelta(seconds=0.1), 3.0, None, 5.0, None),
+        ("farm/Processed_2/two.xlsx", 2, "B2", T + dt.timedelta(seconds=1.5), 8.0, 9.0, 7.0, None),
+    ]
+    errs = sorted((os.path.basename(r.archive), r.member) for r in errors.collect())
+    assert errs == [("a.zip", "Processed/bad.xlsx"), ("a.zip", "Processed/old.xls"), ("broken.zip", None)]
+
+
+def test_empty_and_missing_folder(spark):
+    empty = tempfile.mkdtemp(prefix="herdsense-empty-")
+    assert read_archive_folder(spark, empty).count() == 0
+    with pytest.raises(Exception):
+        read_archive_folder(spark, os.path.join(empty, "missing")).count()
