@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdsense.functions.timecols import MICROS_PER_SECOND, bucket_micros, epoch_micros, micros_to_ntz
+from herdsense.operators.ordered import with_previous
 
 Stat = tuple[str, str, str]  # (output column, input column, one of mean/std/min/max)
 
@@ -334,3 +335,66 @@ def window_yield(
         .withColumn("n_windows", F.coalesce(F.col("n_windows"), F.lit(0)).cast("long"))
         .withColumn("kept", F.col("n_windows") >= F.lit(int(min_windows)))
     )
+
+
+def subject_window_yield(
+    samples: DataFrame,
+    widths: Sequence[int] = GRID_WIDTHS,
+    thresholds: Sequence[float] = GRID_THRESHOLDS,
+) -> DataFrame:
+    """Coherent windows per animal and (width, threshold), and the animal's share of them.
+
+    ``window_s, label_threshold, subject, n_labelled_windows, n_windows, share``
+    for every animal with a labelled window at that width.  ``share`` is the
+    animal's part of the setting's coherent windows (null when the setting has
+    none), showing which animals dominate a grid cell's training data.  The
+    per-setting totals are a table of widths x thresholds rows.
+    """
+    top = label_counts(with_swept_windows(samples, widths), ["window_s", "subject", "bucket_us"])
+    per = top.groupBy("window_s", "subject").agg(
+        F.count(F.lit(1)).alias("n_labelled_windows"),
+        *[F.sum((_share() >= F.lit(float(h))).cast("long")).alias(f"h{i}") for i, h in enumerate(thresholds)],
+    )
+    stacked = per.select(
+        F.col("window_s").cast("int").alias("window_s"),
+        "subject",
+        "n_labelled_windows",
+        F.explode(
+            F.array(*[F.struct(F.lit(float(h)).alias("label_threshold"), F.col(f"h{i}").alias("n_windows"))
+                      for i, h in enumerate(thresholds)])
+        ).alias("t"),
+    ).select("window_s", "t.label_threshold", "subject", "n_labelled_windows", "t.n_windows")
+    totals = stacked.groupBy("window_s", "label_threshold").agg(F.sum("n_windows").alias("_total"))
+    share = F.try_divide(F.col("n_windows").cast("double"), F.col("_total").cast("double"))
+    return (
+        stacked.join(totals, ["window_s", "label_threshold"], "inner")
+        .withColumn("share", F.when(F.col("_total") > 0, share))
+        .drop("_total")
+    )
+
+
+def label_transitions(labelled: DataFrame, width_s: int, block_s: int = 86_400) -> DataFrame:
+    """Counts of behaviour pairs between each animal's consecutive labelled windows.
+
+    ``labelled`` holds ``subject, local_ts, label`` with one row per window.
+    Returns ``subject, from_label, to_label, n_pairs, n_adjacent``: pairs of
+    consecutive windows in time order, and how many of them are back to back
+    (the later one starts ``width_s`` after the earlier one).  Pairs with
+    ``from_label == to_label`` are stays.  The previous window is found per
+    ``(animal, block_s block)`` with block boundaries stitched, so one long
+    recording never lands in a single task.
+    """
+    block_us = int(block_s) * MICROS_PER_SECOND
+    w = (
+        labelled.select("subject", "label", epoch_micros("local_ts").alias("_us"))
+        .withColumn("_block", F.floor(F.col("_us") / F.lit(block_us)).cast("long"))
+        .withColumn("_cur", F.struct(F.col("label").alias("label"), F.col("_us").alias("us")))
+    )
+    prev = with_previous(w, ["subject"], "_block", ["_us"], "_cur", "_prev").where(F.col("_prev").isNotNull())
+    back_to_back = (F.col("_us") - F.col("_prev.us")) == F.lit(int(width_s) * MICROS_PER_SECOND)
+    return prev.groupBy(
+        "subject", F.col("_prev.label").alias("from_label"), F.col("label").alias("to_label")
+    ).agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.sum(back_to_back.cast("long")).alias("n_adjacent"),
+    )

@@ -68,6 +68,18 @@ def grid_window_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.grid_window_cache(posture.enrich_global(_samples(spark, data_dir)), GRID_WIDTHS)
 
 
+def subject_window_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coherent windows per animal over the width x threshold grid, with each animal's share."""
+    return windows.subject_window_yield(_samples(spark, data_dir), GRID_WIDTHS, GRID_THRESHOLDS)
+
+
+def window_label_transitions(spark: SparkSession, data_dir: str, width_s: int = 10,
+                             threshold: float = 0.7) -> DataFrame:
+    """Behaviour pairs between each animal's consecutive coherently labelled 10-second windows."""
+    labelled = windows.coherent_label(_samples(spark, data_dir), width_s, threshold).where(F.col("label").isNotNull())
+    return windows.label_transitions(labelled, width_s)
+
+
 def _coherent_sql(width_s: int, threshold: float, stats) -> str:
     src = _sql.bucketed(_sql.ENRICHED_GLOBAL, width_s)
     names = ", ".join(s[0] for s in stats)
@@ -156,3 +168,28 @@ SELECT st.window_s, st.subject, make_timestamp(st.b) AS local_ts, {", ".join(s[0
        tl.top_label, tl.top_n / tl.n_labelled AS share
 FROM st JOIN tl USING (window_s, subject, b)
 """
+
+SUBJECT_WINDOW_YIELD_SQL = f"""
+WITH tl AS ({_sql.top_label(_sql.swept(_sql.SAMPLES, GRID_WIDTHS), "window_s, subject, b")}),
+h AS (SELECT CAST(h AS DOUBLE) AS label_threshold FROM (VALUES {", ".join(f"({float(h)})" for h in GRID_THRESHOLDS)}) v(h)),
+per AS (
+  SELECT tl.window_s, h.label_threshold, tl.subject, count(*) AS n_labelled_windows,
+         count(*) FILTER (WHERE tl.top_n / tl.n_labelled >= h.label_threshold) AS n_windows
+  FROM tl, h GROUP BY tl.window_s, h.label_threshold, tl.subject
+)
+SELECT *, CASE WHEN sum(n_windows) OVER s > 0 THEN n_windows / sum(n_windows) OVER s END AS share
+FROM per WINDOW s AS (PARTITION BY window_s, label_threshold)
+"""
+
+WINDOW_LABEL_TRANSITIONS_SQL = f"""
+WITH tl AS ({_sql.top_label(_sql.bucketed(_sql.SAMPLES, 10), "subject, b")}),
+lw AS (SELECT subject, b, top_label AS label FROM tl WHERE top_n / n_labelled >= 0.7),
+p AS (
+  SELECT subject, label, b, lag(label) OVER w AS from_label, lag(b) OVER w AS prev_b
+  FROM lw WINDOW w AS (PARTITION BY subject ORDER BY b)
+)
+SELECT subject, from_label, label AS to_label, count(*) AS n_pairs,
+       count(*) FILTER (WHERE b - prev_b = 10000000) AS n_adjacent
+FROM p WHERE prev_b IS NOT NULL
+GROUP BY subject, from_label, label
+"""

@@ -129,6 +129,31 @@ def test_majority_and_coherent_labels(spark):
     assert coherent([None] * 10) == "none"
 
 
+def test_label_transitions_hand_worked(spark):
+    # windows at 0, 10, 20 and 40 s: pairs a->a (back to back), a->b (back to back), b->b (a gap)
+    rows = [("A", at(0), "a"), ("A", at(10), "a"), ("A", at(20), "b"), ("A", at(40), "b"), ("B", at(0), "c")]
+    df = spark.createDataFrame(rows, "subject string, local_ts timestamp_ntz, label string")
+    got = {(r.subject, r.from_label, r.to_label): (r.n_pairs, r.n_adjacent)
+           for r in windows.label_transitions(df, 10).collect()}
+    assert got == {("A", "a", "a"): (1, 1), ("A", "a", "b"): (1, 1), ("A", "b", "b"): (1, 0)}
+
+
+def test_label_transitions_blocks_equal_one_block(spark, sf001):
+    s = samples.samples_from_readings(spark.read.parquet(f"{sf001}/accel_readings.parquet"))
+    lw = windows.coherent_label(s, 10, 0.7).where(F.col("label").isNotNull())
+    one = sorted(windows.label_transitions(lw, 10, block_s=10 ** 9).collect())
+    many = sorted(windows.label_transitions(lw, 10, block_s=60).collect())
+    assert one == many and len(one) > 0
+
+
+def test_subject_window_yield_shares(spark):
+    rows = [(i, subj, at(i * 0.5), 0.0, 0.0, 0.0, "a") for i, subj in enumerate(["A"] * 40 + ["B"] * 20)]
+    out = windows.subject_window_yield(mk(spark, rows), [5], [0.7]).collect()
+    by = {r.subject: r for r in out}
+    assert by["A"].n_windows == 4 and by["B"].n_windows == 2
+    assert math.isclose(by["A"].share + by["B"].share, 1.0)
+
+
 def test_one_sample_window_keeps_null_std(spark):
     df = mk(spark, [(1, "A", at(0), 1.0, 2.0, 3.0, "Grazing")])
     row = windows.coherent_windows(posture.enrich_global(df), 10, 0.7).first()
