@@ -1,9 +1,10 @@
 """Classifiers: exact kNN against brute force, logistic regression against Newton's method."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from herdsense.models.knn import knn_predict
+from herdsense.models.knn import knn_neighbours, knn_predict, knn_sweep
 from herdsense.models.tabular import fit_predict
 
 
@@ -30,6 +31,37 @@ def test_knn_equals_brute_force(spark):
         assert got[q.id] == best
 
 
+def _brute_knn(tr, q, k, metric, weights):
+    diff = tr[["a", "b", "c"]] - q[["a", "b", "c"]].to_numpy(dtype=float)
+    d = (diff ** 2).sum(axis=1) if metric == "l2" else diff.abs().sum(axis=1)
+    near = tr.assign(d=d).sort_values(["d", "id"]).head(k)
+    if weights == "uniform":
+        votes = near.groupby("cls").size().astype(float)
+    elif (near.d == 0).any():
+        votes = near.assign(v=(near.d == 0).astype(float)).groupby("cls").v.sum()
+    else:
+        dist = near.d ** 0.5 if metric == "l2" else near.d
+        votes = near.assign(v=1.0 / dist).groupby("cls").v.sum()
+    return sorted(votes[votes == votes.max()].index)[0]
+
+
+@pytest.mark.parametrize("metric", ["l2", "l1"])
+def test_knn_sweep_equals_brute_force(spark, metric):
+    df = _blobs(spark, 160, seed=3)
+    # a training row repeated exactly at a test point exercises the exact-match vote
+    dup = df.where("id = 0").withColumn("id", F.lit(1000).cast("long"))
+    train, test = df.where("id % 4 != 0").unionByName(dup), df.where("id % 4 = 0")
+    ks = [3, 4, 9, 20]
+    nb = knn_neighbours(train, test, ["a", "b", "c"], ["id"], "cls", k=20, metric=metric)
+    tr, te = train.toPandas(), test.toPandas()
+    for weights in ("uniform", "distance"):
+        got = {(r.k, r.id): r.prediction for r in knn_sweep(nb, ["id"], ks, metric, weights).collect()}
+        assert len(got) == len(ks) * len(te)
+        for _, q in te.iterrows():
+            for k in ks:
+                assert got[(k, q.id)] == _brute_knn(tr, q, k, metric, weights), (weights, k, q.id)
+
+
 def _newton_softmax(X, y, k, C):
     n, d = X.shape
     Xb = np.hstack([X, np.ones((n, 1))])
