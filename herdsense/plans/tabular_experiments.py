@@ -39,7 +39,8 @@ RESULT_SCHEMA = (
 def prepared_windows(spark: SparkSession, data_dir: str, widths) -> DataFrame:
     """Rolling-path windows at every width with ``split`` and (train rows) ``fold``, materialised."""
     s = samples.samples_from_readings(read_table(spark, data_dir, ACCEL_READINGS))
-    sweep = windows.interval_sweep_windows(rolling.enrich_rolling(s), widths)
+    # the split and the folds read the windows in several branches: build them once
+    sweep = cut_lineage(windows.interval_sweep_windows(rolling.enrich_rolling(s), widths))
     split = splits.stratified_split(sweep, KEY, LABEL, 0.3, SEED, group_cols=["window_s"])
     folds = splits.stratified_folds(split.where(F.col("split") == "train").select("window_s", *KEY, LABEL),
                                     KEY, LABEL, 3, SEED, group_cols=["window_s"]).select("window_s", *KEY, "fold")

@@ -10,7 +10,7 @@ from herdsense.operators.features import resolve_feature_sets
 from herdsense.operators.windows import GRID_THRESHOLDS, GRID_WIDTHS, MIN_WINDOWS, TWELVE_STATS, stat_names
 from herdsense.plans import _sql
 from herdsense.plans.windows import LABELLED_WINDOWS_SQL, ROLLING_WINDOW_TABLE_SQL
-from herdsense.tables import ACCEL_READINGS, read_table
+from herdsense.tables import ACCEL_READINGS, cut_lineage, read_table
 
 GRID_TIME_STEPS = (5, 10, 15, 20)
 SEED = 42
@@ -63,7 +63,8 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-preserving 70/30 split of the 5-second rolling windows."""
-    rw = _rolling_windows(spark, data_dir).select(*WINDOW_KEY, "behavioral_category")
+    # the split reads its input in several branches: build the windows once
+    rw = cut_lineage(_rolling_windows(spark, data_dir).select(*WINDOW_KEY, "behavioral_category"))
     return splits.stratified_split(rw, WINDOW_KEY, "behavioral_category", 0.3, SEED).select(
         *WINDOW_KEY, "behavioral_category", "split"
     )
@@ -71,7 +72,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three stratified cross-validation folds over the 5-second rolling windows."""
-    rw = _rolling_windows(spark, data_dir).select(*WINDOW_KEY, "behavioral_category")
+    rw = cut_lineage(_rolling_windows(spark, data_dir).select(*WINDOW_KEY, "behavioral_category"))
     return splits.stratified_folds(rw, WINDOW_KEY, "behavioral_category", 3, SEED).select(
         *WINDOW_KEY, "behavioral_category", "fold"
     )
