@@ -18,8 +18,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdsense.models.tabular import ALGORITHMS, fit_predict
+from herdsense.models.knn import knn_neighbours, knn_sweep
+from herdsense.models.tabular import ALGORITHMS, fit_predict, prepare_split
 from herdsense.operators.metrics import weighted_metrics
+from herdsense.tables import cut_lineage
 
 #: Search spaces of the model comparison.
 SEARCH_SPACES = {
@@ -71,6 +73,40 @@ def cross_validate(algorithm: str, params: dict, train: DataFrame, features: Seq
     return float(np.mean(scores))
 
 
+def _knn_setting(params: dict) -> tuple[str, str, int]:
+    metric = "l1" if int(params.get("p", 2)) == 1 else "l2"
+    return metric, params.get("weights", "uniform"), int(params.get("n_neighbors", 5))
+
+
+def knn_cross_validate(cands: Sequence[dict], train: DataFrame, features: Sequence[str], label_col: str,
+                       key_cols: Sequence[str], folds: int = 3, pool: ThreadPoolExecutor | None = None) -> list[float]:
+    """Mean weighted F1 over the folds for every kNN candidate, in candidate order.
+
+    Per fold, one exact search per distance finds the largest k any candidate
+    asks for; every smaller k and both vote rules are scored from those rows.
+    The scores equal those of :func:`cross_validate` run per candidate, at
+    ``folds x distances`` searches instead of ``folds x candidates``.
+    """
+    settings = [_knn_setting(p) for p in cands]
+    ks = sorted({k for _, _, k in settings})
+
+    def one(f: int) -> dict:
+        tr, va = train.where(F.col("fold") != f), train.where(F.col("fold") == f)
+        tr, va, _ = prepare_split(tr, va, features, label_col)
+        truth = va.select(*key_cols, F.col(label_col).alias("label"))
+        out = {}
+        for metric in sorted({m for m, _, _ in settings}):
+            nb = cut_lineage(knn_neighbours(tr, va, features, key_cols, label_col, max(ks), metric))
+            for weights in sorted({w for m, w, _ in settings if m == metric}):
+                pred = knn_sweep(nb, key_cols, ks, metric, weights).join(truth, list(key_cols), "inner")
+                for r in weighted_metrics(pred, "label", "prediction", group_cols=["k"]).collect():
+                    out[(metric, weights, int(r["k"]))] = r["f1_w"]
+        return out
+
+    per_fold = list(pool.map(one, range(folds))) if pool else [one(f) for f in range(folds)]
+    return [float(np.mean([pf[s] for pf in per_fold])) for s in settings]
+
+
 def tune_and_score(algorithm: str, train: DataFrame, test: DataFrame, features: Sequence[str], label_col: str,
                    key_cols: Sequence[str], n_trials: int = 10, folds: int = 3, seed: int = 42,
                    pool: ThreadPoolExecutor | None = None) -> dict:
@@ -81,7 +117,10 @@ def tune_and_score(algorithm: str, train: DataFrame, test: DataFrame, features:
     """
     cands = sample_candidates(algorithm, n_trials, seed)
     if len(cands) > 1:
-        cv = [cross_validate(algorithm, p, train, features, label_col, key_cols, folds, pool) for p in cands]
+        if algorithm == "KNN":
+            cv = knn_cross_validate(cands, train, features, label_col, key_cols, folds, pool)
+        else:
+            cv = [cross_validate(algorithm, p, train, features, label_col, key_cols, folds, pool) for p in cands]
         best = cands[int(np.argmax(cv))]
     else:
         best = cands[0]

@@ -112,3 +112,14 @@ def test_models_beat_majority_class(spark):
         out = fit_predict(algo, params, train, test, ["a", "b", "c"], "cls", ["id"])
         acc = out.select(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
         assert acc > 0.5, (algo, acc)
+
+
+def test_knn_cross_validation_shares_searches_exactly(spark):
+    from herdsense.models.tuning import cross_validate, knn_cross_validate
+
+    df = _blobs(spark, 150, seed=5).withColumn("fold", (F.col("id") % 3).cast("int"))
+    cands = [{"n_neighbors": 3, "weights": "uniform", "p": 2}, {"n_neighbors": 11, "weights": "distance", "p": 2},
+             {"n_neighbors": 7, "weights": "uniform", "p": 1}]
+    shared = knn_cross_validate(cands, df, ["a", "b", "c"], "cls", ["id"], folds=3)
+    alone = [cross_validate("KNN", p, df, ["a", "b", "c"], "cls", ["id"], folds=3) for p in cands]
+    assert np.allclose(shared, alone, rtol=0, atol=1e-12)
