@@ -10,7 +10,7 @@ from herdsense.operators.windows import (
     EIGHTEEN_STATS, GRID_THRESHOLDS, GRID_WIDTHS, SEVEN_MEANS, SWEEP_WIDTHS, TWELVE_STATS,
 )
 from herdsense.plans import _sql
-from herdsense.tables import ACCEL_READINGS, read_table
+from herdsense.tables import ACCEL_READINGS, cut_lineage, read_table
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,8 @@ def window_label_transitions(spark: SparkSession, data_dir: str, width_s: int =
                              threshold: float = 0.7) -> DataFrame:
     """Behaviour pairs between each animal's consecutive coherently labelled 10-second windows."""
     labelled = windows.coherent_label(_samples(spark, data_dir), width_s, threshold).where(F.col("label").isNotNull())
-    return windows.label_transitions(labelled, width_s)
+    # the previous-window lookup reads its input in two branches: label the windows once
+    return windows.label_transitions(cut_lineage(labelled.select("subject", "local_ts", "label")), width_s)
 
 
 def _coherent_sql(width_s: int, threshold: float, stats) -> str:
