@@ -348,7 +348,7 @@ def subject_window_yield(
     for every animal with a labelled window at that width.  ``share`` is the
     animal's part of the setting's coherent windows (null when the setting has
     none), showing which animals dominate a grid cell's training data.  The
-    per-setting totals are a table of widths x thresholds rows.
+    per-setting totals sum one row per animal.
     """
     top = label_counts(with_swept_windows(samples, widths), ["window_s", "subject", "bucket_us"])
     per = top.groupBy("window_s", "subject").agg(
@@ -364,13 +364,10 @@ def subject_window_yield(
                       for i, h in enumerate(thresholds)])
         ).alias("t"),
     ).select("window_s", "t.label_threshold", "subject", "n_labelled_windows", "t.n_windows")
-    totals = stacked.groupBy("window_s", "label_threshold").agg(F.sum("n_windows").alias("_total"))
+    # a setting's partition holds one row per animal, not per window or sample
+    total = F.sum("n_windows").over(Window.partitionBy("window_s", "label_threshold"))
     share = F.try_divide(F.col("n_windows").cast("double"), F.col("_total").cast("double"))
-    return (
-        stacked.join(totals, ["window_s", "label_threshold"], "inner")
-        .withColumn("share", F.when(F.col("_total") > 0, share))
-        .drop("_total")
-    )
+    return stacked.withColumn("_total", total).withColumn("share", F.when(F.col("_total") > 0, share)).drop("_total")
 
 
 def label_transitions(labelled: DataFrame, width_s: int, block_s: int = 86_400) -> DataFrame:
