@@ -87,7 +87,8 @@ def text_counts(column: pa.Array) -> dict[str, np.ndarray]:
     return out
 
 
-def _features(c: dict[str, np.ndarray]) -> np.ndarray:
+def ratios(c: dict[str, np.ndarray]) -> np.ndarray:
+    """The ratios of FEATURES, a column each."""
     n, chars = np.maximum(c["n_words"], 1), np.maximum(c["word_chars"], 1)
     return np.column_stack([
         np.log(chars / n), np.sqrt(c["n_symbols"] / n), np.sqrt(c["capitals"] / chars),
@@ -105,7 +106,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
 
     def run(part: pa.RecordBatch) -> list[pa.Array]:
         c = text_counts(part.column("text"))
-        x = pa.FixedSizeListArray.from_arrays(pa.array(_features(c).ravel()), D).cast(pa.list_(pa.float64()))
+        x = pa.FixedSizeListArray.from_arrays(pa.array(ratios(c).ravel()), D).cast(pa.list_(pa.float64()))
         return [*part.columns[:4], *(pa.array(c[k].astype(np.int64)) for k in COUNTS), x]
 
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
