@@ -3,10 +3,8 @@
 Windows of every swept width are built in one aggregation and materialised;
 splits (70/30) and folds (3) are stratified per width with seed 42.  Feature
 sets naming the same columns are fitted once and reported under each name.
-The library default searches ten candidates per algorithm; these jobs take a
-``n_trials`` argument, and the registered runs use a smaller budget so the
-whole 200-result comparison finishes in a routine run (the budget is stated
-in each result's ``params`` count and in the notes).
+Every search tries ten candidates per algorithm unless ``n_trials`` says otherwise;
+with boosted trees that takes hours, so run these jobs on a schedule of their own.
 """
 
 from __future__ import annotations
@@ -90,24 +88,24 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "algorithm string, params string, folds int, mean_f1 double")
 
 
-def tune_model(spark: SparkSession, data_dir: str, n_trials: int = 3) -> DataFrame:
+def tune_model(spark: SparkSession, data_dir: str, n_trials: int = 10) -> DataFrame:
     """Tuned test scores of all five algorithms on the six features at 5 s."""
     prepared = prepared_windows(spark, data_dir, [5])
     return compare_models(prepared, [5], ALGORITHMS, [("Six features", SIX)], n_trials)
 
 
-def feature_ablation(spark: SparkSession, data_dir: str, n_trials: int = 1) -> DataFrame:
+def feature_ablation(spark: SparkSession, data_dir: str, n_trials: int = 10) -> DataFrame:
     """Five algorithms on each of the eight feature sets at 5 s."""
     return compare_models(prepared_windows(spark, data_dir, [5]), [5], ALGORITHMS, None, n_trials)
 
 
-def interval_sweep(spark: SparkSession, data_dir: str, n_trials: int = 1) -> DataFrame:
+def interval_sweep(spark: SparkSession, data_dir: str, n_trials: int = 10) -> DataFrame:
     """The feature ablation at widths 5, 30, 45, 60 and 90 s: 200 results."""
     widths = list(windows.SWEEP_WIDTHS)
     return compare_models(prepared_windows(spark, data_dir, widths), widths, ALGORITHMS, None, n_trials)
 
 
-def tabular_model_comparison(spark: SparkSession, data_dir: str, n_trials: int = 1) -> DataFrame:
+def tabular_model_comparison(spark: SparkSession, data_dir: str, n_trials: int = 10) -> DataFrame:
     """The 200 sweep results ranked by weighted F1 within each width."""
     res = interval_sweep(spark, data_dir, n_trials)
     return res.withColumn("rank", F.rank().over(Window.partitionBy("window_s").orderBy(F.col("f1_score").desc())).cast("int"))

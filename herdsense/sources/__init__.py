@@ -1 +1 @@
-"""Sources and sinks: the landing catalogue, workbook archives, sample tables, result files."""
+"""Sources and sinks: the landing catalogue, sample tables, result files."""

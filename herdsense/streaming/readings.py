@@ -34,8 +34,7 @@ def reading_stream(spark: SparkSession, folder: str, pattern: str = "accel_readi
 def ingest_stream(stream: DataFrame, archives: DataFrame, members: DataFrame, sink: str, checkpoint: str) -> None:
     """Append sample rows of selected workbooks to ``sink`` exactly once (file sink + checkpoint)."""
     selected = landing.select_members(archives, members).select("member_id")
-    rows = stream.join(selected, "member_id", "left_semi")
-    out = landing.to_sample_table(landing.read_workbooks(selected, rows))
+    out = landing.to_sample_table(landing.read_workbooks(selected, stream))
     run_until_caught_up(
         out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
         .outputMode("append")
