@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from herdsense.llm.labelled import MOST_ROWS, held_out, training_labels
-from herdsense.llm.quality_rules import ratios, text_counts
+from herdsense.llm.quality_rules import FEATURES, ratios, text_counts
 from herdsense.llm.tables import documents, map_batches, map_texts, stored
 from herdsense.tables import read_table
 
 BINS, DEPTH, TREES, RATE = 64, 3, 60, 0.2
 #: Added to every sum of second derivatives, and the least sum in a child.
 RIDGE, LEAST = 1.0, 2.0
+#: Statistics per text: the ratios, its length, and its repeated lines and words.
+STATISTICS = len(FEATURES) + 3
 
 
 class Trees(NamedTuple):
@@ -102,7 +104,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_ROWS) ->
     """
     table = stored(statistics(docs), "text-statistics")
     sample = table.join(training_labels(labels, "quality", 4, 2, most), "doc_id").select("x", "label").toPandas()
-    x = np.array(sample["x"].tolist(), float).reshape(len(sample), -1)
+    x = np.array(sample["x"].tolist(), float).reshape(len(sample), STATISTICS)
     trees = fit_trees(x, sample["label"].to_numpy(float))
     schema = table.select("doc_id").schema.add("score", DoubleType())
 
