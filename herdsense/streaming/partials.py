@@ -6,16 +6,19 @@ import os
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_LOG_SCHEMA = "batch_id long, attempt string"
+
 
 class PartialsTable:
     """Partials of a streaming aggregation under ``root``.
 
     ``writer(aggregate)`` is a ``foreachBatch`` function: it aggregates the
-    micro-batch with ``aggregate`` and appends the rows with ``batch_id`` and a
-    fresh ``attempt``.  Readers keep one attempt per batch, so a batch replayed
+    micro-batch with ``aggregate``, writes the rows to a folder of their own,
+    and logs that attempt once it is complete.  Readers keep one logged attempt
+    per batch, so an attempt that broke off is never read and a batch replayed
     after a restart is not counted twice.
     """
 
@@ -23,28 +26,27 @@ class PartialsTable:
         self.spark = spark
         self.root = root
         self.data = os.path.join(root, "partials")
+        self.log = os.path.join(root, "complete")
 
     def writer(self, aggregate: Callable[[DataFrame], DataFrame]):
         def write(batch: DataFrame, batch_id: int) -> None:
-            part = aggregate(batch).withColumn("batch_id", F.lit(int(batch_id))).withColumn(
-                "attempt", F.lit(uuid.uuid4().hex)
-            )
-            part.write.mode("append").parquet(self.data)
+            attempt = f"a{uuid.uuid4().hex}"
+            aggregate(batch).write.parquet(os.path.join(self.data, f"batch_id={batch_id}", f"attempt={attempt}"))
+            done = self.spark.createDataFrame([(int(batch_id), attempt)], _LOG_SCHEMA)
+            done.coalesce(1).write.mode("append").json(self.log)
 
         return write
 
     def read(self, schema: str) -> DataFrame:
-        """Partials with exactly one attempt per batch."""
+        """Partials with exactly one complete attempt per batch."""
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.data)
+        path = jvm.org.apache.hadoop.fs.Path(self.log)
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(path):
-            return self.spark.createDataFrame([], schema + ", batch_id long, attempt string").drop("batch_id", "attempt")
-        parts = self.spark.read.parquet(self.data)
-        first = parts.select("batch_id", "attempt").distinct().withColumn(
-            "_r", F.row_number().over(Window.partitionBy("batch_id").orderBy("attempt"))
-        ).where("_r = 1").drop("_r")
-        return parts.join(first, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+            return self.spark.createDataFrame([], schema)
+        complete = self.spark.read.schema(_LOG_SCHEMA).json(self.log).groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+        parts = self.spark.read.schema(f"{schema}, {_LOG_SCHEMA}").parquet(self.data)
+        return parts.join(complete, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
 def run_until_caught_up(stream_writer) -> None:

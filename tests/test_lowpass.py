@@ -78,3 +78,17 @@ def test_spark_lowpass_matches_whole_series(spark, sf001):
         all_axes = bool(p.usable and p.x_complete and p.y_complete and p.z_complete)
         assert (o["filtered"] == all_axes).all()
     assert filtered_axes > 0
+
+
+def test_sequence_models_get_filtered_samples(spark, sf001):
+    from herdsense.operators.lowpass import adaptive_lowpass
+    from herdsense.operators.samples import samples_from_readings
+    from herdsense.plans.sequence_models import enrich_filtered
+    from herdsense.tables import read_table
+
+    # without nulls every animal's axes can be filtered
+    s = samples_from_readings(read_table(spark, sf001, "accel_readings")).dropna(subset=["x", "y", "z"])
+    raw, got = s.toPandas().set_index("sample_id"), enrich_filtered(s).toPandas().set_index("sample_id")
+    want = adaptive_lowpass(s).toPandas().set_index("sample_id")
+    assert np.allclose(got.x_g.loc[want.index], want.x / 16384, equal_nan=True)
+    assert not np.allclose(want.x, raw.x.loc[want.index], equal_nan=True)
