@@ -174,7 +174,8 @@ def fit_pools(stats: DataFrame) -> DataFrame:
     """MCD estimate of each ``pool``: centre and whitening matrix.
 
     Equal ratio vectors of a pool count once, so a text copied many times does
-    not define its source.
+    not define its source.  Each estimate is stored: its size is then known, so
+    that a small one is broadcast and no source's rows are gathered by a join.
     """
     rows = stats.filter(~F.col("base_failed")).groupBy("pool", "x").agg(F.max("n_words").alias("n_words"))
     rows = stored(rows, "quality-vectors")
@@ -188,13 +189,14 @@ def fit_pools(stats: DataFrame) -> DataFrame:
             1 / ((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349 + least) if i == j else zero
             for i, least in enumerate(FEATURES.values()) for j in range(D))).alias("whiten"),
     )
+    estimate = stored(estimate, "quality-estimate")
     w = _weight()
     moments = [w, *(w * F.col("x")[i] for i in range(D)), *(w * F.col("x")[i] * F.col("x")[j] for i, j in _PAIRS)]
     for step in range(STEPS):
         binned = rows.join(estimate, "pool").withColumn("bin", F.floor(8 * F.log2(squared_distance() + 0.01)))
         sums = binned.groupBy("pool", "bin").agg(F.count("*").alias("n"), *(F.sum(m).alias(f"m{k}") for k, m in enumerate(moments)))
         sums = sums.select("pool", "bin", "n", F.array(*(f"m{k}" for k in range(len(moments)))).alias("sums"))
-        estimate = sums.groupBy("pool").applyInPandas(_next_estimate(step == STEPS - 1), _ESTIMATE)
+        estimate = stored(sums.groupBy("pool").applyInPandas(_next_estimate(step == STEPS - 1), _ESTIMATE), "quality-estimate")
     return estimate
 
 
@@ -208,6 +210,7 @@ def pooled(stats: DataFrame) -> DataFrame:
         F.when(~small, F.to_json(F.struct("s.lang", "source")))
         .when(F.col("rest") >= LEAST_ROWS, F.to_json(F.struct("s.lang"))).otherwise("all").alias("pool"),
     ).withColumnRenamed("source", "pool_source")
+    named = stored(named, "quality-pools")
     match = F.col("lang").eqNullSafe(F.col("pool_lang")) & F.col("source").eqNullSafe(F.col("pool_source"))
     return stats.join(named, match, "left").drop("pool_lang", "pool_source")
 
@@ -220,7 +223,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     fails; null languages and sources form groups of their own; equal rows get
     equal verdicts; an empty table gives an empty result.
     """
-    stats = stored(pooled(stored(document_statistics(docs), "quality-statistics")), "quality-pools")
+    stats = pooled(stored(document_statistics(docs), "quality-statistics"))
     judged = stats.join(fit_pools(stats), "pool", "left").withColumn("distance", squared_distance())
     normal = F.coalesce(F.col("distance") <= MARGIN * chi2_point(0.999, D), F.lit(True))
     return judged.withColumn("kept", ~F.col("base_failed") & normal).drop("x", "centre", "whiten", "pool")
