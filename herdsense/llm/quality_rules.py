@@ -192,8 +192,9 @@ def fit_pools(stats: DataFrame) -> DataFrame:
     estimate = stored(estimate, "quality-estimate")
     w = _weight()
     moments = [w, *(w * F.col("x")[i] for i in range(D)), *(w * F.col("x")[i] * F.col("x")[j] for i, j in _PAIRS)]
+    distance_bin = F.floor(8 * F.log2(squared_distance() + 0.01))
     for step in range(STEPS):
-        binned = rows.join(estimate, "pool").withColumn("bin", F.floor(8 * F.log2(squared_distance() + 0.01)))
+        binned = rows.join(estimate, "pool").withColumn("bin", distance_bin)
         sums = binned.groupBy("pool", "bin").agg(F.count("*").alias("n"), *(F.sum(m).alias(f"m{k}") for k, m in enumerate(moments)))
         sums = sums.select("pool", "bin", "n", F.array(*(f"m{k}" for k in range(len(moments)))).alias("sums"))
         estimate = stored(sums.groupBy("pool").applyInPandas(_next_estimate(step == STEPS - 1), _ESTIMATE), "quality-estimate")
