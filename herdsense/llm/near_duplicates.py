@@ -7,10 +7,12 @@ without one of its values: such a pair meets in an index entry for certain.
 At a similarity of 0.8 a pair misses every entry with a chance of about 2e-5.
 
 Equal sets form one class first.  Entries of up to 24 classes yield all their
-pairs.  In a larger entry each class is compared with one hub, the class that
-shares most entries.  Classes around a hub can also be alike in what the hub
-lacks, so they are indexed again by the shingles that they do not share with
-the hub.  Every link is confirmed on the full sets.
+pairs.  In a larger entry each class is first compared with one hub, the class
+that shares most entries, which joins most copies of a text.  Where that leaves
+an entry in several components, its classes go through an exact join: two alike
+sets share one of their few rarest shingles (prefix filter), with enough
+shingles after it in both (positional filter).  So no link between components is
+missed.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -111,36 +113,69 @@ def _alike(threshold: int, a: Column, b: Column) -> Column:
     return 100 * F.least(a, b) >= threshold * F.greatest(a, b)
 
 
-def _pairs(entries: DataFrame, threshold: int) -> DataFrame:
-    """Pairs (a, b, hub) of classes to compare, from rows (entry, class, n).
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Each pair (a, b) once, the smaller class first."""
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-    ``hub`` marks pairs of large entries, where ``b`` is the hub.
+
+def _first_pairs(shared: DataFrame, threshold: int) -> DataFrame:
+    """All pairs (a, b) of small entries, and each class of a large entry with its hub.
+
+    ``shared`` has rows (entry, class, n, members).
     """
-    sizes = entries.groupBy("entry").agg(F.count("*").alias("members")).filter("members > 1")
-    shared = stored(entries.join(sizes, "entry"), "shared-entries")
     few = shared.filter(F.col("members") <= SMALL_ENTRY)
     x, y = few.alias("x"), few.alias("y")
     small = x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.class") < F.col("y.class")) & _alike(threshold, F.col("x.n"), F.col("y.n")))
-    small = small.select(F.col("x.class").alias("a"), F.col("y.class").alias("b"), F.lit(False).alias("hub"))
+    small = small.select(F.col("x.class").alias("a"), F.col("y.class").alias("b"))
 
     many = shared.filter(F.col("members") > SMALL_ENTRY)
     rank = many.groupBy("class").agg(F.sum("members").alias("reach"))
     hubs = many.join(rank, "class").groupBy("entry").agg(
         F.max(F.struct("reach", "class", "n")).alias("top")).select("entry", F.col("top.class").alias("b"), F.col("top.n").alias("hub_n"))
     star = many.join(hubs, "entry").filter((F.col("class") != F.col("b")) & _alike(threshold, F.col("n"), F.col("hub_n")))
-    star = star.select(F.col("class").alias("a"), "b", F.lit(True).alias("hub"))
-    return small.union(star).groupBy("a", "b").agg(F.max("hub").alias("hub"))
+    return _ordered(small.union(star.select(F.col("class").alias("a"), "b")))
+
 
+def _rarest(sets: DataFrame, threshold: int) -> DataFrame:
+    """The rarest shingles of each set, one of which any alike set has too, with their place in that order.
 
-def _compared(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """Adds ``linked``, decided on the full sets, and for hub pairs what ``a`` has beyond its hub."""
+    ``sets`` has class, component, weight and shingles; the result has shingle,
+    place and n (size of the set) instead of shingles.
+    """
+    each = stored(sets.withColumn("shingle", F.explode("shingles")).drop("shingles"), "open-shingles")
+    often = each.groupBy("shingle").agg(F.count("*").alias("often"))
+    ranked = each.join(often, "shingle").groupBy("class", "component", "weight").agg(
+        F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("ranked")).withColumn("n", F.size("ranked"))
+    first = F.slice("ranked", 1, F.floor(F.col("n") * (100 - threshold) / 100).cast("int") + 1)
+    return ranked.select("class", "component", "weight", "n", F.posexplode(first).alias("place", "top")).select(
+        "class", "component", "weight", "n", "place", F.col("top.shingle").alias("shingle"))
+
+
+def _pairs_between(shared: DataFrame, sets: DataFrame, joined: DataFrame, threshold: int) -> DataFrame:
+    """Pairs (a, b) that may be alike, of classes of large entries in different components of ``joined``."""
+    many = shared.filter(F.col("members") > SMALL_ENTRY).select("entry", "class").join(joined, "class", "left")
+    many = many.withColumn("component", F.coalesce("component", "class"))
+    several = many.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    unsettled = stored(many.join(several, "entry").select("class", "component").distinct(), "unsettled")
+    weights = unsettled.groupBy("component").agg(F.count("*").alias("weight"))
+    rare = stored(_rarest(sets.join(unsettled.join(weights, "component"), "class"), threshold), "rarest-shingles")
+
+    # of two components one is not the largest with that shingle, so pairs within the largest never meet
+    largest = rare.groupBy("shingle").agg(F.max(F.struct("weight", "component"))["component"].alias("largest"))
+    x, y = rare.join(largest, "shingle").filter(F.col("component") != F.col("largest")).alias("x"), rare.alias("y")
+    left = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))  # most shingles in common
+    enough = (100 + threshold) * left >= threshold * (F.col("x.n") + F.col("y.n"))
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & enough)
+    return _ordered(met.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """The pairs whose full sets reach the similarity."""
     left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("of_b"))
     both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
     union = F.size("of_a") + F.size("of_b") - F.col("common")
-    return both.select(
-        "a", "b", (100 * F.col("common") >= threshold * union).alias("linked"), F.size("of_a").alias("n"),
-        F.when(F.col("hub"), F.array_except("of_a", "of_b")).alias("beyond"))
+    return both.filter(100 * F.col("common") >= threshold * union).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80) -> DataFrame:
@@ -160,16 +195,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80) -> Data
         F.coalesce(first, any_row).alias("row"), F.max("n_shingles").alias("n"), F.max("entries").alias("entries"))
     classes = stored(classes.select("class", "row.*", "n", "entries"), "classes")
 
-    pairs = stored(_pairs(classes.select("class", "n", F.explode("entries").alias("entry")), threshold), "pairs")
-    met = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+    entries = classes.select("class", "n", F.explode("entries").alias("entry"))
+    sizes = entries.groupBy("entry").agg(F.count("*").alias("members")).filter("members > 1")
+    shared = stored(entries.join(sizes, "entry"), "shared-entries")
+    pairs = stored(_first_pairs(shared, threshold), "pairs")
+    met = pairs.select(F.col("a").alias("class")).union(pairs.select("b"))
+    met = met.union(shared.filter(F.col("members") > SMALL_ENTRY).select("class")).distinct()
     sets = stored(_sets_of(docs, classes.select("class", "doc_id", "text_key").join(met, "class"), size), "shingle-sets")
-    compared = stored(_compared(pairs, sets, threshold), "compared")
-
-    beyond = compared.filter(F.size("beyond") > 0).select(F.col("a").alias("class"), "n", F.explode("beyond").alias("entry"))
-    more = _pairs(beyond.distinct(), threshold).join(pairs.drop("hub"), ["a", "b"], "left_anti")
-    links = compared.filter("linked").select("a", "b").union(_compared(more, sets, threshold).filter("linked").select("a", "b"))
+    links = stored(_linked(pairs, sets, threshold), "links")
 
     joined = connected_components(links).withColumnRenamed("node", "class")
+    between = stored(_pairs_between(shared, sets, joined, threshold).join(pairs, ["a", "b"], "left_anti"), "pairs-between")
+    more = stored(_linked(between, sets, threshold), "links-between")
+    if not more.isEmpty():
+        joined = connected_components(links.union(more)).withColumnRenamed("node", "class")
     named = joined.join(classes, "class").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = joined.join(named, "component").select("class", "component_id")
     labels = classes.select("class", "doc_id").join(named, "class", "left").select(

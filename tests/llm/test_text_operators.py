@@ -100,6 +100,23 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_near_duplicates_among_texts_of_common_passages(spark):
+    """Every index entry is large, and few of the texts are alike."""
+    rng = random.Random(5)
+    passages = [[f"p{i}w{k}" for k in range(12)] for i in range(50)]
+    texts = [[w for i in sorted(rng.sample(range(50), 40)) for w in passages[i]] for _ in range(400)]
+    sets = [set(zip(w, w[1:])) for w in texts]
+    component = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                old, new = sorted((component[i], component[j]), reverse=True)
+                component = [new if c == old else c for c in component]
+    assert 50 < len(set(component)) < 380
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs, size=2).collect()} == dict(enumerate(component))
+
+
 def test_passages_with_replaced_words(spark):
     rng = random.Random(2)
     item = [f"w{i}" for i in range(40)]
