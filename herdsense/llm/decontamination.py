@@ -6,11 +6,16 @@ every mask, and so is each position of each document.  A fixed-size bit table of
 the benchmark seeds drops positions that cannot match; the others are joined
 with the seeds on the hash.  Around each hit the two texts are laid side by
 side, and the share of equal words decides.
+
+Items of fewer than 12 words are found by their whole word sequence.  Items of
+12 to 23 words also have each run of 6 words as a seed, so one replaced word
+never hides them, wherever it stands.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +25,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from herdsense.llm.tables import documents, map_batches, map_texts, stored
-from herdsense.llm.words import ALPHANUMERIC, Words, mixed, texts, words
+from herdsense.llm.words import ALPHANUMERIC, Words, mixed, per_text, texts, windows, words
 from herdsense.tables import read_table
 
 #: Positions that each mask compares, out of 12.
 MASKS = ((0, 1, 2, 4, 7, 8, 10, 11), (0, 1, 3, 4, 5, 8, 9, 11), (0, 2, 3, 5, 6, 7, 10, 11))
 SPAN = 12
+#: Words in a row that are a seed of items shorter than two masks.
+PART = 6
 #: Bits of the seed table, a power of two; 2 MB whatever the benchmark's size.
 TABLE_BITS = 1 << 24
 #: Words compared around a hit, on either side of its start.
 REACH = 64
-#: Least run of words that counts as a copied passage, unless the item is shorter.
+#: Least run of words that counts as a copied passage; most of an item's words count however few they are.
 LEAST = 13
 #: Share of equal words that an overlap must reach.
 ALIKE = 0.75
@@ -51,6 +58,20 @@ def seeds(found: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield at, mixed(key)
 
 
+def _runs(found: Words, count: np.ndarray, sizes: set[int] | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Sizes, first words and hashes of the runs of words that find short items.
+
+    With ``sizes`` those of documents, else those of the items themselves.
+    """
+    for size in range(1, SPAN) if sizes is None else sizes:
+        at, key = windows(found, size)
+        if sizes is None:
+            own = count[found.text[at]]
+            mine = (own == size) | ((size == PART) & (own >= SPAN) & (own < 2 * SPAN))
+            at, key = at[mine], key[mine]
+        yield size, at, key
+
+
 def _contexts(found: Words, at: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The words around each position as lists, and where the position is in them."""
     first = np.searchsorted(found.text, found.text[at])
@@ -62,28 +83,34 @@ def _contexts(found: Words, at: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.hash[take].view(np.int64))), at - low
 
 
-def _seed_rows(table: DataFrame, key: str, prefix: str, bits: object = None) -> DataFrame:
-    """Rows (key, seed, position, context, place) of all seeds, or of those that ``bits`` may hold."""
+def _seed_rows(table: DataFrame, key: str, prefix: str, bits: object = None, sizes: set[int] | None = None) -> DataFrame:
+    """Rows (key, seed, position, context, place, words in the text) of all seeds, or of those that ``bits`` may hold."""
     rows = table.select(key, "text")
     schema = StructType([
         rows.schema[key], StructField("seed", LongType()), StructField(f"{prefix}_at", LongType()),
-        StructField(f"{prefix}_words", ArrayType(LongType())), StructField(f"{prefix}_place", LongType())])
+        StructField(f"{prefix}_words", ArrayType(LongType())), StructField(f"{prefix}_place", LongType()),
+        StructField(f"{prefix}_count", LongType())])
 
     def run(part: pa.RecordBatch) -> list[pa.Array]:
         found = words(texts(pc.utf8_lower(part.column("text"))), ALPHANUMERIC)
         places, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for at, seed in seeds(found):
+        count = np.bincount(found.text, minlength=part.num_rows)
+        masked = ((SPAN, at, seed) for at, seed in seeds(found))
+        for size, at, seed in chain(masked, _runs(found, count, sizes)):
             if bits is not None:
                 slot = seed & np.uint64(TABLE_BITS - 1)
                 held = (bits.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1
                 at, seed = at[held > 0], seed[held > 0]
+            if size not in (SPAN, PART):  # whole items: one place in a text is enough
+                first = np.unique(per_text(seed, found.text[at]), return_index=True)[1]
+                at, seed = at[first], seed[first]
             places.append(at)
             keys.append(seed)
         at, seed = np.concatenate(places), np.concatenate(keys)
         row = found.text[at]
         around, place = _contexts(found, at)
         start = at - np.searchsorted(found.text, row)
-        return [part.column(key).take(pa.array(row)), pa.array(seed.view(np.int64)), pa.array(start), around, pa.array(place)]
+        return [part.column(key).take(pa.array(row)), pa.array(seed.view(np.int64)), pa.array(start), around, pa.array(place), pa.array(count[row])]
 
     return map_texts(rows, run, schema)
 
@@ -98,11 +125,13 @@ def _bit_table(seed_rows: DataFrame) -> np.ndarray:
     return table.view(np.uint8)
 
 
-def _overlap(doc: np.ndarray, at: int, item: np.ndarray, place: int) -> tuple[int, int, int]:
-    """First word, length and equal words of the best overlap when the two positions lie side by side.
+def _overlap(doc: np.ndarray, at: int, item: np.ndarray, place: int, count: int, least: int) -> tuple[int, int, int]:
+    """First word, length and equal words of the overlap when the two positions lie side by side.
 
     The best overlap is the run with the highest sum of one per equal word and
-    minus three per different one, so a run ends where texts part.
+    minus three per different one, so a run ends where texts part.  If it is too
+    short, all that lies side by side counts, provided that it has enough of the
+    item's ``count`` words.  Without an overlap all three are 0.
     """
     before, after = min(at, place), min(len(doc) - at, len(item) - place)
     same = doc[at - before : at + after] == item[place - before : place + after]
@@ -110,37 +139,43 @@ def _overlap(doc: np.ndarray, at: int, item: np.ndarray, place: int) -> tuple[in
     gain = total - np.minimum.accumulate(total)
     end = int(np.argmax(gain))
     start = int(np.argmin(total[: end + 1]))
-    return start - before, end - start, int(same[start:end].sum())
+    equal, whole = int(same[start:end].sum()), int(same.sum())
+    if end - start >= least and equal >= ALIKE * (end - start):
+        return start - before, end - start, equal
+    return (-before, before + after, whole) if whole >= ALIKE * count else (0, 0, 0)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, least: int = LEAST) -> DataFrame:
     """Overlaps between ``docs`` (doc_id, text) and ``benchmark`` (item_id, text).
 
     One row per document and item with an overlap of ``least`` words or more of
-    which at least three quarters are equal: doc_id, item_id, first_word (of the
+    which at least three quarters are equal, or with three quarters of the item's
+    words in their places (all of them if the item has fewer than 12): doc_id, item_id, first_word (of the
     overlap in the document), n_words, n_equal.  Words are runs of letters and
-    digits; case and punctuation do not count.  Null and short texts match
+    digits; case and punctuation do not count.  Texts without words match
     nothing, a repeated row counts once, more columns are ignored, and an empty
     table gives an empty result.
     """
     tested = stored(_seed_rows(benchmark.dropDuplicates(["item_id", "text"]), "item_id", "item"), "benchmark-seeds")
     bits = docs.sparkSession.sparkContext.broadcast(_bit_table(tested))
-    hits = _seed_rows(docs, "doc_id", "doc", bits).join(tested, "seed")
+    short = tested.filter(F.col("item_count") < 2 * SPAN).select("item_count").distinct().collect()  # 23 rows at most
+    sizes = {n if n < SPAN else PART for n, in short}
+    hits = _seed_rows(docs, "doc_id", "doc", bits, sizes).drop("doc_count").join(tested, "seed")
     schema = StructType([
         hits.schema["doc_id"], hits.schema["item_id"], *(StructField(c, LongType()) for c in ("first_word", "n_words", "n_equal"))])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = {c: batch.column(c) for c in ("doc_at", "doc_place", "item_place")}
+            columns = {c: batch.column(c) for c in ("doc_at", "doc_place", "item_place", "item_count")}
             doc, item = batch.column("doc_words"), batch.column("item_words")
             out = []
-            for i, (start, at, place) in enumerate(zip(*(c.to_pylist() for c in columns.values()), strict=True)):
-                first, n, equal = _overlap(doc[i].values.to_numpy(), at, item[i].values.to_numpy(), place)
+            for i, (start, at, place, count) in enumerate(zip(*(c.to_pylist() for c in columns.values()), strict=True)):
+                first, n, equal = _overlap(doc[i].values.to_numpy(), at, item[i].values.to_numpy(), place, count, least)
                 out.append((start + first, n, equal))
             found = np.array(out, np.int64).reshape(-1, 3)
             whole = pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("item_id"), *(pa.array(found[:, k]) for k in range(3))], names=schema.names)
-            yield whole.filter(pa.array((found[:, 1] >= least) & (found[:, 2] >= ALIKE * found[:, 1])))
+            yield whole.filter(pa.array(found[:, 1] > 0))
 
     best = F.max(F.struct("n_equal", "n_words", (-F.col("first_word")).alias("minus")))
     found = map_batches(hits, verify, schema).groupBy("doc_id", "item_id").agg(best.alias("best"))

@@ -132,6 +132,19 @@ def test_passages_with_replaced_words(spark):
     assert got == {(1, 7, 50, 40, 40), (2, 7, 50, 40, 37)}
 
 
+def test_passages_of_short_items(spark):
+    items = {n: [f"i{n}w{k}" for k in range(n)] for n in (4, 11, 12, 15)}
+    texts, expected = [], set()
+    for n, item in items.items():
+        for replaced in [None, *range(n * (n >= 12))]:
+            expected.add((len(texts), n))
+            texts.append(" ".join(["some", "words", *("other" if k == replaced else w for k, w in enumerate(item)), "follow"]))
+    texts.append(" ".join(items[11][:9] + items[15][:7]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_passages(docs, bench).collect()} == expected
+
+
 def test_shards_are_even_and_keep_copies_together(docs, rows):
     got = shard_documents(docs, shards=4).toPandas()
     sizes = got.groupby("shard").size()
