@@ -1,7 +1,8 @@
 """Licence notices in texts: exact phrases, and an exact set-similarity join with notice templates.
 
-A text block (a line) matches a template when it holds at least 90 % of the
-template's distinct words.  Template words are ordered by how many documents
+A text block matches a template when it holds at least 90 % of the template's
+distinct words.  Blocks are the lines and, as notices are often wrapped, the
+words around each line break: as many on either side as the template has.  Template words are ordered by how many documents
 have them, rarest first.  A matching block must hold one of a template's few
 first words (prefix filter), enough template words in all (length filter), and
 enough of them from that word on (positional filter).  Only blocks that pass
@@ -51,6 +52,7 @@ class Template(NamedTuple):
     label: str
     ranks: np.ndarray  # of its distinct words, rarest first
     need: int  # words that a matching block holds at least
+    length: int  # in words, repeated ones too
 
 
 class Index(NamedTuple):
@@ -88,29 +90,54 @@ def build_index(docs: DataFrame, templates: dict[str, str], containment: float =
     ranks = np.empty(len(known), np.int64)
     ranks[np.lexsort((known, frequency))] = np.arange(len(known))
     ordered = [
-        Template(label, np.sort(ranks[np.searchsorted(known, own)]), math.ceil(containment * len(own) - 1e-9))
+        Template(label, np.sort(ranks[np.searchsorted(known, own)]), math.ceil(containment * len(own) - 1e-9),
+                 len(_hashes(templates[label])))
         for label, own in sets.items()]
     return Index(known, ranks, ordered)
 
 
+def _across_breaks(template: Template, prefix: np.ndarray, rank: np.ndarray, text: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text rows where the words around a line break match, and the template words held there.
+
+    ``breaks`` are the words that begin a line, other than the first of a text.
+    """
+    reach = template.length - 1
+    rare = np.flatnonzero(np.isin(rank, prefix))
+    low, high = np.searchsorted(breaks, rare - reach + 1), np.searchsorted(breaks, rare + reach, "right")
+    size = high - low
+    near = np.unique(np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum()))
+    at = breaks[near, None] + np.arange(-reach, reach)
+    inside = (at >= 0) & (at < len(rank))
+    at = np.where(inside, at, 0)
+    inside &= (text[at] == text[breaks[near], None]) & np.isin(rank[at], template.ranks)
+    which = np.broadcast_to(np.arange(len(near))[:, None], at.shape)[inside]
+    span = int(template.ranks[-1]) + 1
+    count = np.bincount(np.unique(which * span + rank[at][inside]) // span, minlength=len(near))
+    enough = count >= template.need
+    return text[breaks[near[enough]]], count[enough]
+
+
 def template_matches(source: Texts, found: Words, index: Index) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each template the text rows with a matching line, and the share of the template it holds."""
+    """For each template the text rows with a matching block, and the share of the template it holds."""
     lines = words(source, NOT_LINE_FEED)
     rank = index.rank_of(found.hash)
     mine = rank >= 0
-    block = np.searchsorted(lines.end, found.start[mine], "right")
+    line = np.searchsorted(lines.end, found.start, "right")
+    breaks = np.flatnonzero((line[1:] != line[:-1]) & (found.text[1:] == found.text[:-1])) + 1
+    block = line[mine]
     size = len(index.hashes)
     pairs = np.unique(block * size + rank[mine])  # a block's template words, rarest first
-    block, rank = pairs // size, pairs % size
+    block, held_rank = pairs // size, pairs % size
     left = np.searchsorted(block, block, "right") - np.arange(len(block))
     out = []
     for template in index.templates:
         prefix = template.ranks[: len(template.ranks) - template.need + 1]
-        candidates = np.unique(block[(left >= template.need) & np.isin(rank, prefix)])
-        inside = np.isin(rank, template.ranks) & np.isin(block, candidates)
+        candidates = np.unique(block[(left >= template.need) & np.isin(held_rank, prefix)])
+        inside = np.isin(held_rank, template.ranks) & np.isin(block, candidates)
         held, count = np.unique(block[inside], return_counts=True)
         enough = count >= template.need
-        out.append((lines.text[held[enough]], count[enough] / len(template.ranks)))
+        rows, most = _across_breaks(template, prefix, rank, found.text, breaks)
+        out.append((np.concatenate((lines.text[held[enough]], rows)), np.concatenate((count[enough], most)) / len(template.ranks)))
     return out
 
 
@@ -120,7 +147,7 @@ def find_licences(docs: DataFrame, index: Index) -> DataFrame:
     Returns doc_id, n_words, n_base (places of the exact phrases), first_word
     and last_word (their first and last start, null without any), base_labels,
     labels (with those of the templates) and score: the largest share of a
-    template that a line holds if it matches, 1 for an exact phrase, else 0.
+    template that a block holds if it matches, 1 for an exact phrase, else 0.
     Null and empty texts have no words; repeated rows are reported each; more
     columns are ignored; an empty table gives an empty result.
     """

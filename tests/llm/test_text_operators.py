@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -192,6 +193,15 @@ def test_licences(spark):
     assert got == {0: (0, None, "", "mit", 1.0), 1: (2, 1, "cc-by,reserved", "cc-by,reserved", 1.0), 2: (0, None, "", "", 0.0), 3: (0, None, "", "", 0.0)}
 
 
+def test_licences_over_several_lines(spark):
+    notices = [" * " + "\n * ".join(textwrap.wrap(text, width)) for text in TEMPLATES.values() for width in (20, 80)]
+    texts = [f"Copyright the authors\n{n} and so on\nmore" for n in notices] + ["released\n" + "word " * 30 + "\nunder the MIT license"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels.split(",") for r in find_licences(docs, build_index(docs, TEMPLATES)).collect()}
+    assert all(label in got[2 * i + k] for i, label in enumerate(TEMPLATES) for k in (0, 1))
+    assert got[len(notices)] == [""]
+
+
 def test_classifiers_on_held_out_documents(spark):
     rng = random.Random(4)
     rows = []
