@@ -33,17 +33,22 @@ def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def deduplication_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group with five-word shingles at least 80 % alike.
 
-    Of rows with the same id one stays.  Rows without an id only lose equal texts.
+    A document is an id with a text, so different texts under one id, or without
+    an id, are judged apart.  Of equal rows one stays.
     """
-    kept = near_duplicates(docs, size=5, threshold=80).filter("kept").select("doc_id").distinct()
-    named = docs.filter(F.col("doc_id").isNotNull()).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.filter(F.col("doc_id").isNull()).dropDuplicates(["text"]))
+    key = F.xxhash64("text")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key.alias("text_key"))  # named ones come first
+    kept = near_duplicates(docs.select(row.alias("doc_id"), "text"), size=5, threshold=80).filter("kept").select("doc_id.*").distinct()
+    d, k = docs.withColumn("_key", key).dropDuplicates(["doc_id", "_key"]).alias("d"), kept.alias("k")
+    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d._key") == F.col("k.text_key"))
+    return d.join(k, same, "left_semi").select(docs.columns)
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark passage."""
-    found = stored(find_passages(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """Drops documents that hold a benchmark passage, whatever their id."""
+    keyed = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = find_passages(keyed, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", F.xxhash64("text")).join(stored(found, "contaminated"), "_key", "left_anti").select(docs.columns)
 
 
 def redaction_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -227,6 +227,18 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, docs, empty, tmp_path)
             assert out.count() >= 0
 
 
+def test_pipeline_judges_rows_with_missing_and_shared_ids(spark, tmp_path):
+    rng = random.Random(6)
+    one, two, three, item = (_text(rng, 80) for _ in range(4))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(os.path.join(tmp_path, "benchmark.parquet"))
+    rows = [(1, one), (1, two), (None, one + " end"), (None, three), (None, three + " end"), (None, item), (1, item + " end"), (1, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = corpus_pipeline.deduplication_stage(spark, docs, str(tmp_path)).collect()
+    assert len(once) == 4 and {(1, one), (1, two), (1, item + " end")} < {tuple(r) for r in once}
+    clean = corpus_pipeline.decontamination_stage(spark, docs, str(tmp_path)).collect()
+    assert Counter(map(tuple, clean)) == Counter(r for r in rows if item not in r[1])
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     results = [shard_documents(empty), token_counts(empty, default_tokenizer()), find_licences(empty, build_index(empty, TEMPLATES)),
