@@ -28,7 +28,7 @@ SHARD_TERMS, PASS_TERMS = 1 << 18, 1 << 23
 #: Bytes of dense slots that a task holds before it hands their counts on.
 HELD_BYTES = 256 << 20
 #: Cells of the sources x terms matrices that sources are compared on.
-CELLS = 1 << 20
+CELLS = 1 << 17
 #: Bits per key in each level of a perfect hash.
 SPARE = 2
 #: Shares are whole numbers of this many parts.
@@ -243,7 +243,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, top: int = 10, shar
     """
     filled = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")])
     filled = filled.withColumn("group", F.xxhash64("lang", "source"))
-    kept = document_frequencies(filled).filter(F.col("n_docs") >= least_docs)
+    kept = stored(document_frequencies(filled).filter(F.col("n_docs") >= least_docs), "kept-terms")
     shards = build_shards(kept, shard_terms).withColumn("number", F.xxhash64("lang", "shard"))
     shards = stored(shards, "perfect-hashes")
     passes, room = [[]], pass_terms
