@@ -123,6 +123,35 @@ def stratified_split(
     )
 
 
+def both_splits(
+    df: DataFrame, key_cols: Sequence[str], class_col: str, test_share: float = 0.2, seed: int = 42
+) -> DataFrame:
+    """Add ``split_random`` and ``split_stratified``, a plain and a class-keeping split from one ranking.
+
+    Rows are ranked within hash buckets, overall and within their class, after
+    a single shuffle; the counts of earlier buckets complete both ranks.  The
+    stratified split equals the plain one where :func:`class_quotas` finds that
+    classes cannot be kept.
+    """
+    keys = [F.col(c) for c in ("_hash", *key_cols)]
+    hashed = df.withColumn("_hash", split_hash(seed, key_cols)).withColumn("_bucket", F.substring("_hash", 1, HASH_PREFIX))
+    # the wider partition comes first, so that the narrower one needs no shuffle of its own
+    r = hashed.withColumn("_all", F.row_number().over(Window.partitionBy("_bucket").orderBy(*keys)))
+    r = r.withColumn("_own", F.row_number().over(Window.partitionBy("_bucket", class_col).orderBy(*keys)))
+    # a row per bucket and class
+    counts = hashed.groupBy("_bucket", class_col).agg(F.count(F.lit(1)).alias("_n"))
+    in_class = Window.partitionBy(class_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.sum("_n").over(Window.orderBy("_bucket")) - F.sum("_n").over(Window.partitionBy("_bucket"))
+    offsets = counts.select(
+        "_bucket", class_col, F.coalesce(F.sum("_n").over(in_class), F.lit(0)).alias("_own_before"), before.alias("_all_before"))
+    quotas = class_quotas(df, class_col, test_share)
+    r = r.join(offsets, ["_bucket", class_col], "inner").join(quotas.drop("n_class"), class_col, "inner")
+    plain = F.col("_all") + F.col("_all_before") <= F.col("n_test_total")
+    kept = F.when(F.col("stratified"), F.col("_own") + F.col("_own_before") <= F.col("quota")).otherwise(plain)
+    side = lambda test: F.when(test, "test").otherwise("train")
+    return r.select(*df.columns, side(plain).alias("split_random"), side(kept).alias("split_stratified"))
+
+
 def stratified_folds(
     df: DataFrame, key_cols: Sequence[str], class_col: str, k: int = 3, seed: int = 42, group_cols: Sequence[str] = ()
 ) -> DataFrame:

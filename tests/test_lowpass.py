@@ -54,30 +54,53 @@ def test_fast_and_chunked_equal_exact(wn):
     assert np.abs(out - exact).max() / rng_x < 1e-10
 
 
-def test_spark_lowpass_matches_whole_series(spark, sf001):
-    from herdsense.operators.lowpass import adaptive_lowpass, lowpass_plan
-    from herdsense.operators.samples import samples_from_readings
+@pytest.mark.parametrize("whole_axes_only", [False, True])
+def test_spark_lowpass_matches_whole_series(spark, sf001, whole_axes_only):
+    from herdsense.operators.lowpass import adaptive_lowpass
+    from herdsense.operators.rates import filter_plan, sampling_rate
+    from herdsense.operators.samples import sample_gaps, samples_from_readings
     from herdsense.tables import read_table
 
     s = samples_from_readings(read_table(spark, sf001, "accel_readings"))
-    out = adaptive_lowpass(s, chunk_rows=700).toPandas().set_index("sample_id")
-    plan = lowpass_plan(s).toPandas()
+    if whole_axes_only:  # some axes without nulls
+        s = s.fillna(0.0, ["y"])
+    out = adaptive_lowpass(s, chunk_rows=700, whole_axes_only=whole_axes_only).toPandas().set_index("sample_id")
+    plan = filter_plan(s.select("subject").distinct(), sampling_rate(sample_gaps(s))).toPandas()
     raw = s.toPandas().sort_values(["subject", "local_ts", "sample_id"])
     assert len(out) == len(raw)
-    filtered_axes = 0
+    gappy = whole = 0
     for _, p in plan.iterrows():
         g = raw[raw.subject == p.subject]
         o = out.loc[g.sample_id]
+        replaced = np.zeros(len(g), bool)
         for a in "xyz":
-            if p.usable and p[f"{a}_complete"]:
-                want = exact_filtfilt(p.wn, g[a].to_numpy())
-                assert np.abs(o[a].to_numpy() - want).max() <= 1e-6 * (g[a].max() - g[a].min())
-                filtered_axes += 1
+            here = g[a].notna().to_numpy()
+            assert (o[a].notna().to_numpy() == here).all()
+            if p.skip_reason is None and here.sum() > PADLEN and (here.all() or not whole_axes_only):
+                want = exact_filtfilt(p.wn, g[a].to_numpy()[here])
+                assert np.abs(o[a].to_numpy()[here] - want).max() <= 1e-6 * (g[a].max() - g[a].min())
+                replaced |= here
+                whole, gappy = whole + here.all(), gappy + (not here.all())
             else:
                 assert np.array_equal(o[a].to_numpy(), g[a].to_numpy(), equal_nan=True)
-        all_axes = bool(p.usable and p.x_complete and p.y_complete and p.z_complete)
-        assert (o["filtered"] == all_axes).all()
-    assert filtered_axes > 0
+        assert (o["filtered"] == replaced).all()
+    assert whole > 0 if whole_axes_only else gappy > 0
+
+
+def test_nulls_on_one_axis_leave_the_others_unchanged(spark):
+    from pyspark.sql import functions as F
+
+    from herdsense.operators.lowpass import adaptive_lowpass
+
+    n = F.col("id")
+    s = spark.range(400).select(
+        n.alias("sample_id"), F.lit("cow").alias("subject"), F.timestamp_micros(n * 50_000).cast("timestamp_ntz").alias("local_ts"),
+        (F.sin(n) * 900).alias("x"), F.lit(5.0).alias("y"), F.when(n % 7 > 1, F.cos(n * n)).alias("z"), F.lit(None).cast("string").alias("behavioral_category"))
+    full = {r.sample_id: r for r in adaptive_lowpass(s).collect()}
+    holes = {r.sample_id: r for r in adaptive_lowpass(s.withColumn("x", F.when((F.col("sample_id") < 30) | (F.col("sample_id") > 300), F.col("x")))).collect()}
+    assert all((full[i].y, full[i].z) == (holes[i].y, holes[i].z) for i in full)
+    assert all(abs(r.y - 5) < 1e-9 and r.filtered for r in holes.values())
+    assert [i for i, r in holes.items() if r.x is None] == [i for i in holes if 30 <= i <= 300]
 
 
 def test_sequence_models_get_filtered_samples(spark, sf001):
