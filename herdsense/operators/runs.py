@@ -47,6 +47,27 @@ def best_run_per_algorithm(runs: DataFrame) -> DataFrame:
     )
 
 
+#: Feature sets that grow group by group are named with this prefix, their groups joined by `` + ``.
+GROWING = "Seq: "
+
+
+def feature_set_gains(runs: DataFrame) -> DataFrame:
+    """Best F1 of each growing feature set, and its gain over the set without the last group.
+
+    ``gain`` is null for sets of one group and where the smaller set was never
+    run with that algorithm and width.
+    """
+    scored = distinct_runs(runs).where(F.col("feature_set").startswith(GROWING) & F.col("f1_score").isNotNull() & ~F.isnan("f1_score"))
+    best = scored.groupBy("algorithm", "window_s", "feature_set").agg(
+        F.count(F.lit(1)).alias("n_runs"), F.max("f1_score").alias("best_f1"))
+    last = F.substring_index(F.substring("feature_set", len(GROWING) + 1, 1 << 30), " + ", -1)
+    grown = best.withColumn("added_group", last).withColumn(
+        "smaller", F.left("feature_set", F.length("feature_set") - F.length("added_group") - F.lit(3)))
+    before = best.select("algorithm", "window_s", F.col("feature_set").alias("smaller"), F.col("best_f1").alias("_before"))
+    return grown.join(before, ["algorithm", "window_s", "smaller"], "left").select(
+        "algorithm", "window_s", "feature_set", "added_group", "n_runs", "best_f1", (F.col("best_f1") - F.col("_before")).alias("gain"))
+
+
 def run_score_summary(runs: DataFrame) -> DataFrame:
     """Run count and mean/max of F1 and accuracy per algorithm and width."""
     return distinct_runs(runs).groupBy("algorithm", "window_s").agg(

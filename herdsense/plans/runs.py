@@ -28,6 +28,11 @@ def run_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_score_summary(_runs(spark, data_dir))
 
 
+def feature_set_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each added feature group raises the best F1, per algorithm and width."""
+    return runs.feature_set_gains(_runs(spark, data_dir))
+
+
 def sequence_test_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged test class counts of sequence runs, one row per run and class."""
     return runs.sequence_test_class_counts(_runs(spark, data_dir))
@@ -63,6 +68,15 @@ SELECT algorithm, window_s, count(*) AS n_runs, avg(f1_score) AS mean_f1, max(f1
 FROM {_DISTINCT} GROUP BY algorithm, window_s
 """
 
+FEATURE_SET_GAINS_SQL = f"""
+WITH b AS (
+  SELECT algorithm, window_s, feature_set, string_split(substr(feature_set, 6), ' + ') AS g, count(*) AS n_runs, max(f1_score) AS best_f1
+  FROM {_DISTINCT} WHERE feature_set LIKE 'Seq: %' AND f1_score IS NOT NULL AND NOT isnan(f1_score) GROUP BY ALL
+)
+SELECT b.algorithm, b.window_s, b.feature_set, b.g[-1] AS added_group, b.n_runs, b.best_f1, b.best_f1 - s.best_f1 AS gain
+FROM b LEFT JOIN b s ON s.algorithm = b.algorithm AND s.window_s = b.window_s AND s.g = b.g[:-2]
+"""
+
 SEQUENCE_TEST_CLASS_COUNTS_SQL = f"""
 SELECT run_id, e.label AS label, e.n AS n,
        CASE WHEN n_test = 0 THEN NULL ELSE e.n / n_test END AS share

@@ -10,15 +10,18 @@ with boosted trees that takes hours, so run these jobs on a schedule of their ow
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from herdsense.models.logistic import Candidate, fit_logistic, held_out_counts
 from herdsense.models.tabular import ALGORITHMS
 from herdsense.models.tuning import cross_validate as cv_score
-from herdsense.models.tuning import tune_and_score
-from herdsense.operators import rolling, samples, splits, windows
+from herdsense.models.tuning import sample_candidates, tune_and_score
+from herdsense.operators import metrics, rolling, samples, splits, windows
 from herdsense.operators.features import feature_sets
 from herdsense.tables import ACCEL_READINGS, cut_lineage, ensure_package_on_workers, read_table
 
@@ -88,6 +91,37 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "algorithm string, params string, folds int, mean_f1 double")
 
 
+def search_logistic(table: DataFrame, sets: Sequence[tuple[str, Sequence[str]]], n_trials: int = 10) -> DataFrame:
+    """The best penalty of each feature set by cross-validated F1, refitted and scored on the test rows.
+
+    ``table`` has ``split`` and, on training rows, ``fold``.  All candidates,
+    folds and feature sets train in the same passes over the rows.
+    """
+    spark = table.sparkSession
+    train = cut_lineage(table.where(F.col("split") == "train").withColumn("fold", F.col("fold").cast("string")))
+    folds = sorted(r[0] for r in train.select("fold").distinct().collect())
+    penalties = [p["C"] for p in sample_candidates("LogisticRegression", n_trials, SEED)]
+    trials = [Candidate(f, c, tuple(cols)) for _, cols in sets for c in penalties for f in folds]
+    models = fit_logistic(train, SIX, LABEL, trials, "fold")
+    scores = metrics.metrics_of_counts(held_out_counts(train, SIX, LABEL, "fold", trials, models), ["model"])
+    f1 = {r["model"]: r.f1_w for r in scores.collect()}  # a row per model
+    mean = np.array([f1.get(i, 0.0) for i in range(len(trials))]).reshape(len(sets), len(penalties), len(folds)).mean(axis=2)
+    best = [Candidate("test", penalties[i], tuple(cols)) for i, (_, cols) in zip(mean.argmax(axis=1), sets, strict=True)]
+    refitted = fit_logistic(table, SIX, LABEL, best, "split")
+    tested = metrics.metrics_of_counts(held_out_counts(table, SIX, LABEL, "split", best, refitted), ["model"])
+    chosen = spark.createDataFrame(
+        [(i, name, list(cols), c.c, float(m)) for i, ((name, cols), c, m) in enumerate(zip(sets, best, mean.max(axis=1), strict=True))],
+        "model long, feature_set string, features_used array<string>, C double, cv_f1 double")
+    return chosen.join(tested, "model").select(
+        "feature_set", "features_used", "C", "cv_f1", "accuracy", "precision_w", "recall_w", F.col("f1_w").alias("f1_score"),
+        F.lit(train.count()).alias("n_train"), F.col("n").alias("n_test"))
+
+
+def tune_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression tuned over ten penalties on each of the eight feature sets at 5 s."""
+    return search_logistic(prepared_windows(spark, data_dir, [5]), feature_sets())
+
+
 def tune_model(spark: SparkSession, data_dir: str, n_trials: int = 10) -> DataFrame:
     """Tuned test scores of all five algorithms on the six features at 5 s."""
     prepared = prepared_windows(spark, data_dir, [5])

@@ -102,3 +102,85 @@ def test_daily_shares_add_up(spark, data_root):
     assert np.allclose(budget.groupby(["subject", "day"])["share"].sum(), 1)
     assert budget.n_predicted.sum() == labelled.count()
     assert (budget.hours * 720 == budget.n_observed + budget.n_predicted).all()
+
+
+@pytest.fixture(scope="module")
+def windows_by_animal(spark):
+    """Made-up windows: one animal under two spellings, one that alone walks, many equal points."""
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(700):
+        animal = rng.choice(["a1", "A1 ", "B2", "C3"], p=[0.5, 0.1, 0.2, 0.2])
+        label = rng.choice(["Grazing", "Resting"] + ["Walking"] * (animal == "C3"))
+        x = rng.normal(size=6) * (1, 5, 1, 1, 9, 1) + (2 * (label == "Resting"), 0, 0, 0, 9 * (label == "Walking"), 0)
+        if rng.random() < 0.3:
+            x = np.round(x / 20)
+        rows.append((str(animal), dt.datetime(2024, 5, 1) + dt.timedelta(seconds=5 * i), *map(float, x), str(label)))
+    return rows, spark.createDataFrame(rows, f"subject string, local_ts timestamp_ntz, {', '.join(f'{f} double' for f in SIX_FEATURES)}, behavioral_category string")
+
+
+def _scores(truth, guess):
+    out = np.zeros(4)
+    for c in set(truth):
+        hit, n, m = sum(t == g == c for t, g in zip(truth, guess)), truth.count(c), guess.count(c)
+        p, r = hit / m if m else 0, hit / n
+        out += np.array([hit, p * n, r * n, n * (2 * p * r / (p + r) if p + r else 0)]) / len(truth)
+    return out
+
+
+def test_holdout_scores_equal_brute_force(spark, windows_by_animal, monkeypatch):
+    from herdsense.models import knn
+
+    rows, table = windows_by_animal
+    monkeypatch.setattr(knn.knn_neighbours, "__defaults__", (*knn.knn_neighbours.__defaults__[:-1], 40))  # many small cells
+    got = {(r.algorithm, r.animal): r for r in behaviour.holdout_scores(table).collect()}
+    x, animal = np.array([r[2:8] for r in rows]), np.array([r[0].strip().upper() for r in rows])
+    truth, guess = [], []
+    for a in sorted(set(animal)):
+        seen, own = np.flatnonzero(animal != a), np.flatnonzero(animal == a)
+        scale = x[seen].std(axis=0)
+        votes = []
+        for i in own:
+            near = sorted(seen, key=lambda j: (sum(((x[i] - x[j]) / scale) ** 2), rows[j][0], rows[j][1]))[:5]
+            names = [rows[j][8] for j in near]
+            votes.append(min(set(names), key=lambda n: (-names.count(n), n)))
+        mine = [rows[i][8] for i in own]
+        for r in (got["KNN", a], got["LogisticReg", a]):
+            assert (r.n_train, r.n_test) == (len(seen), len(own))
+        assert np.allclose(got["KNN", a][4:], _scores(mine, votes))
+        truth, guess = truth + mine, guess + votes
+    assert np.allclose(got["KNN", None][4:], _scores(truth, guess)) and got["KNN", None].n_train is None
+    assert behaviour.holdout_scores(table.where("subject = 'B2'")).isEmpty()
+
+
+def test_swapped_labels_are_questioned(spark, windows_by_animal):
+    rows, table = windows_by_animal
+    swapped = F.when((F.col("subject") == "B2") & (F.second("local_ts") == 25), F.when(F.col("label") == "Resting", "Grazing").otherwise("Resting"))
+    clear = table.withColumnRenamed("behavioral_category", "label").withColumn("x_g", F.col("x_g") + F.when(F.col("label") == "Resting", 30).otherwise(0))
+    found = behaviour.questioned_labels(clear.withColumn("label", F.coalesce(swapped, "label"))).toPandas()
+    assert set(found.subject) == {"B2"} and set(found.local_ts.dt.second) == {25}
+    assert (found.p_suggestion > found.p_label).all() and (found.label != found.suggestion).all()
+    assert behaviour.questioned_labels(clear.where("subject = 'B2'")).isEmpty()
+
+
+def test_search_picks_the_penalty_with_the_best_folds(spark, windows_by_animal):
+    from herdsense.plans.tabular_experiments import search_logistic, sample_candidates
+
+    _, table = windows_by_animal
+    place = F.pmod(F.xxhash64("local_ts"), F.lit(10))
+    table = cut_lineage(table.withColumn("split", F.when(place < 3, "test").otherwise("train")).withColumn("fold", F.when(place >= 3, place % 3)))
+    sets = [("axes", SIX_FEATURES[:3]), ("all", SIX_FEATURES)]
+    got = {r.feature_set: r for r in search_logistic(table, sets, 4).collect()}
+    rows = table.toPandas()
+    for name, features in sets:
+        scores = {}
+        for c in [p["C"] for p in sample_candidates("LogisticRegression", 4)]:
+            scores[c] = 0
+            for fold in range(3):
+                train = table.where((F.col("split") == "train") & (F.col("fold") != fold))
+                own = rows[rows.fold == fold]
+                p = fit_logistic(train, features, "behavioral_category", [Candidate(None, c)])[0]
+                guess = [p.labels[i] for i in p.probabilities(own[features].to_numpy()).argmax(axis=1)]
+                scores[c] += _scores(list(own.behavioral_category), guess)[3] / 3
+        assert np.isclose(got[name].cv_f1, max(scores.values())) and np.isclose(scores[got[name].C], got[name].cv_f1)
+        assert got[name].n_test == (rows.split == "test").sum()
