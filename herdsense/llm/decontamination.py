@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from herdsense.llm.tables import documents, map_batches, map_texts, stored
-from herdsense.llm.words import ALPHANUMERIC, Words, mixed, per_text, texts, windows, words
+from herdsense.llm.words import ALPHANUMERIC, Words, mixed, per_text, slices, texts, windows, words
 from herdsense.tables import read_table
 
 #: Positions that each mask compares, out of 12.
@@ -35,7 +35,7 @@ SPAN = 12
 PART = 6
 #: Bits of the seed table, a power of two; 2 MB whatever the benchmark's size.
 TABLE_BITS = 1 << 24
-#: Words compared around a hit, on either side of its start.
+#: Words compared around a hit, on either side of its start, before whole texts are.
 REACH = 64
 #: Least run of words that counts as a copied passage; most of an item's words count however few they are.
 LEAST = 13
@@ -145,6 +145,20 @@ def _overlap(doc: np.ndarray, at: int, item: np.ndarray, place: int, count: int,
     return (-before, before + after, whole) if whole >= ALIKE * count else (0, 0, 0)
 
 
+def _kept(batch: pa.RecordBatch, found: list[tuple[int, int, int, int]], schema: StructType) -> pa.RecordBatch:
+    """The ids of a batch with the overlaps found, without rows that have none."""
+    rows = np.array(found, np.int64).reshape(-1, 4)
+    numbers = [pa.array(rows[:, k]) for k in range(4)]
+    return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), *numbers], names=schema.names).filter(pa.array(rows[:, 1] > 0))
+
+
+def _best(overlaps: DataFrame) -> DataFrame:
+    """The overlap with most equal words for each document and item, the first of equals."""
+    best = F.max(F.struct("n_equal", "n_words", (-F.col("first_word")).alias("minus"), "shift")).alias("best")
+    return overlaps.groupBy("doc_id", "item_id").agg(best).select(
+        "doc_id", "item_id", (-F.col("best.minus")).alias("first_word"), "best.n_words", "best.n_equal", "best.shift")
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, least: int = LEAST) -> DataFrame:
     """Overlaps between ``docs`` (doc_id, text) and ``benchmark`` (item_id, text).
 
@@ -161,25 +175,39 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least: int = LEAST) ->
     short = tested.filter(F.col("item_count") < 2 * SPAN).select("item_count").distinct().collect()  # 23 rows at most
     sizes = {n if n < SPAN else PART for n, in short}
     hits = _seed_rows(docs, "doc_id", "doc", bits, sizes).drop("doc_count").join(tested, "seed")
-    schema = StructType([
-        hits.schema["doc_id"], hits.schema["item_id"], *(StructField(c, LongType()) for c in ("first_word", "n_words", "n_equal"))])
+    numbers = ("first_word", "n_words", "n_equal", "shift")
+    schema = StructType([hits.schema["doc_id"], hits.schema["item_id"], *(StructField(c, LongType()) for c in numbers)])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = {c: batch.column(c) for c in ("doc_at", "doc_place", "item_place", "item_count")}
+            columns = [batch.column(c) for c in ("doc_at", "doc_place", "item_at", "item_place", "item_count")]
             doc, item = batch.column("doc_words"), batch.column("item_words")
             out = []
-            for i, (start, at, place, count) in enumerate(zip(*(c.to_pylist() for c in columns.values()), strict=True)):
+            for i, (start, at, item_start, place, count) in enumerate(zip(*(c.to_pylist() for c in columns), strict=True)):
                 first, n, equal = _overlap(doc[i].values.to_numpy(), at, item[i].values.to_numpy(), place, count, least)
-                out.append((start + first, n, equal))
-            found = np.array(out, np.int64).reshape(-1, 3)
-            whole = pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("item_id"), *(pa.array(found[:, k]) for k in range(3))], names=schema.names)
-            yield whole.filter(pa.array(found[:, 1] > 0))
-
-    best = F.max(F.struct("n_equal", "n_words", (-F.col("first_word")).alias("minus")))
-    found = map_batches(hits, verify, schema).groupBy("doc_id", "item_id").agg(best.alias("best"))
-    return found.select("doc_id", "item_id", (-F.col("best.minus")).alias("first_word"), "best.n_words", "best.n_equal")
+                out.append((start + first, n, equal, start - item_start))
+            yield _kept(batch, out, schema)
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Compares whole texts side by side, as the hit with the best overlap has placed them."""
+        for batch in batches:
+            for low, high in slices(batch.column("text")):
+                part, out = batch.slice(low, high - low), []
+                sides = [words(texts(pc.utf8_lower(part.column(c))), ALPHANUMERIC) for c in ("text", "item_text")]
+                ends = [np.searchsorted(side.text, np.arange(part.num_rows + 1)) for side in sides]
+                for i, shift in enumerate(part.column("shift").to_pylist()):
+                    doc, item = (side.hash[end[i] : end[i + 1]] for side, end in zip(sides, ends, strict=True))
+                    at, place = max(shift, 0), max(-shift, 0)
+                    # another text under the same id may be too short
+                    first, n, equal = _overlap(doc, at, item, place, len(item), least) if at < len(doc) and place < len(item) else (0, 0, 0)
+                    out.append((at + first, n, equal, shift))
+                yield _kept(part, out, schema)
+
+    near = stored(_best(map_batches(hits, verify, schema)), "passages")
+    d, b = docs.select("doc_id", "text").alias("d"), benchmark.select("item_id", F.col("text").alias("item_text")).dropDuplicates().alias("b")
+    sides = near.alias("n").join(b, F.col("n.item_id").eqNullSafe(F.col("b.item_id"))).join(d, F.col("n.doc_id").eqNullSafe(F.col("d.doc_id")))
+    whole = map_batches(sides.select("n.doc_id", "n.item_id", "n.shift", "d.text", "b.item_text"), extend, schema)
+    return _best(whole).drop("shift")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
