@@ -20,6 +20,10 @@ from herdsense.llm.tokens import default_tokenizer
 from herdsense.tables import read_table
 
 
+#: Words of a benchmark passage from which on a document goes; a shared word or two means nothing.
+LEAST_SHARED = 8
+
+
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules.  Null texts go."""
     rejected = judge_documents(docs).filter(~F.col("kept")).select("doc_id", "text_key", "lang", "source").distinct()
@@ -45,9 +49,12 @@ def deduplication_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark passage, whatever their id."""
+    """Drops documents that share ``LEAST_SHARED`` words or more in place with a benchmark item, whatever their id.
+
+    Shorter items, such as one-word answers, drop nothing.
+    """
     keyed = docs.select(F.xxhash64("text").alias("doc_id"), "text")
-    found = find_passages(keyed, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("_key")).distinct()
+    found = find_passages(keyed, read_table(spark, sf_dir, "benchmark")).filter(F.col("n_equal") >= LEAST_SHARED).select(F.col("doc_id").alias("_key")).distinct()
     return docs.withColumn("_key", F.xxhash64("text")).join(stored(found, "contaminated"), "_key", "left_anti").select(docs.columns)
 
 
