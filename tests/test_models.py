@@ -123,3 +123,12 @@ def test_knn_cross_validation_shares_searches_exactly(spark):
     shared = knn_cross_validate(cands, df, ["a", "b", "c"], "cls", ["id"], folds=3)
     alone = [cross_validate("KNN", p, df, ["a", "b", "c"], "cls", ["id"], folds=3) for p in cands]
     assert np.allclose(shared, alone, rtol=0, atol=1e-12)
+
+
+def test_svm_says_when_it_has_not_converged(spark):
+    from herdsense.models.tabular import fit_predict
+
+    rows = [(i, float(i % 7), float(i % 5), "ab"[(i % 7 > 3) ^ (i % 11 == 0)]) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, u double, v double, cls string")
+    with pytest.warns(UserWarning, match="max_iter"):
+        assert fit_predict("SVM (RBF)", {"max_iter": 2}, df, df, ["u", "v"], "cls", ["id"]).count() == 200
