@@ -1,12 +1,13 @@
 """Licence notices in texts: exact phrases, and an exact set-similarity join with notice templates.
 
 A text block matches a template when it holds at least 90 % of the template's
-distinct words.  Blocks are the lines and, as notices are often wrapped, the
-words around each line break: as many on either side as the template has.  Template words are ordered by how many documents
-have them, rarest first.  A matching block must hold one of a template's few
-first words (prefix filter), enough template words in all (length filter), and
-enough of them from that word on (positional filter).  Only blocks that pass
-are counted out, and none that match can be missed.
+distinct words.  Blocks are all runs of words a quarter longer than the
+template, wherever lines break, so a wrapped notice is found and words that are
+scattered over a long line are not.  Template words are ordered by how many
+documents have them, rarest first.  A matching block must hold enough template
+words in all (length filter), one of the template's few first words (prefix
+filter), and enough words can follow the rarest one that it holds (positional
+filter).  Only blocks that pass are counted out, and none that match can be missed.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from herdsense.llm.tables import documents, map_texts
-from herdsense.llm.words import ALPHANUMERIC, NOT_LINE_FEED, Texts, Words, texts, words
+from herdsense.llm.words import ALPHANUMERIC, Texts, Words, texts, words
 
 #: Phrases whose words stand in a row, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -52,7 +53,7 @@ class Template(NamedTuple):
     label: str
     ranks: np.ndarray  # of its distinct words, rarest first
     need: int  # words that a matching block holds at least
-    length: int  # in words, repeated ones too
+    block: int  # words of a block: those of the template, repeated ones too, and a quarter more
 
 
 class Index(NamedTuple):
@@ -91,53 +92,44 @@ def build_index(docs: DataFrame, templates: dict[str, str], containment: float =
     ranks[np.lexsort((known, frequency))] = np.arange(len(known))
     ordered = [
         Template(label, np.sort(ranks[np.searchsorted(known, own)]), math.ceil(containment * len(own) - 1e-9),
-                 len(_hashes(templates[label])))
+                 len(_hashes(templates[label])) * 5 // 4)
         for label, own in sets.items()]
     return Index(known, ranks, ordered)
 
 
-def _across_breaks(template: Template, prefix: np.ndarray, rank: np.ndarray, text: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Text rows where the words around a line break match, and the template words held there.
+def _matching_blocks(template: Template, word: np.ndarray, place: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text rows of the matching blocks, and the share of the template that each holds.
 
-    ``breaks`` are the words that begin a line, other than the first of a text.
+    ``word`` are the places of template words in the text, ``place`` their
+    places in the template's order.  A block begins with a template word.
     """
-    reach = template.length - 1
-    rare = np.flatnonzero(np.isin(rank, prefix))
-    low, high = np.searchsorted(breaks, rare - reach + 1), np.searchsorted(breaks, rare + reach, "right")
-    size = high - low
-    near = np.unique(np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum()))
-    at = breaks[near, None] + np.arange(-reach, reach)
-    inside = (at >= 0) & (at < len(rank))
-    at = np.where(inside, at, 0)
-    inside &= (text[at] == text[breaks[near], None]) & np.isin(rank[at], template.ranks)
-    which = np.broadcast_to(np.arange(len(near))[:, None], at.shape)[inside]
-    span = int(template.ranks[-1]) + 1
-    count = np.bincount(np.unique(which * span + rank[at][inside]) // span, minlength=len(near))
-    enough = count >= template.need
-    return text[breaks[near[enough]]], count[enough]
-
-
-def template_matches(source: Texts, found: Words, index: Index) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each template the text rows with a matching block, and the share of the template it holds."""
-    lines = words(source, NOT_LINE_FEED)
+    size = len(template.ranks)
+    start = np.arange(len(word))
+    stop = np.minimum(np.searchsorted(word, word + template.block), np.searchsorted(text, text, "right"))
+    enough = stop - start >= template.need  # length filter
+    start, stop = start[enough], stop[enough]
+    rarest = np.minimum.reduceat(np.append(place, size), np.column_stack([start, stop]).ravel())[::2]
+    enough = size - rarest >= template.need  # prefix and positional filter
+    start, stop = start[enough], stop[enough]
+    held = stop - start
+    which = np.repeat(np.arange(len(start)), held)
+    inside = np.arange(held.sum()) + np.repeat(start - np.cumsum(held) + held, held)
+    count = np.bincount(np.unique(which * size + place[inside]) // size, minlength=len(start))
+    found = count >= template.need
+    return text[start[found]], count[found] / size
+
+
+def template_matches(found: Words, index: Index) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each template the text rows of its matching blocks, and the share of the template they hold."""
     rank = index.rank_of(found.hash)
-    mine = rank >= 0
-    line = np.searchsorted(lines.end, found.start, "right")
-    breaks = np.flatnonzero((line[1:] != line[:-1]) & (found.text[1:] == found.text[:-1])) + 1
-    block = line[mine]
-    size = len(index.hashes)
-    pairs = np.unique(block * size + rank[mine])  # a block's template words, rarest first
-    block, held_rank = pairs // size, pairs % size
-    left = np.searchsorted(block, block, "right") - np.arange(len(block))
+    known = np.flatnonzero(rank >= 0)
     out = []
     for template in index.templates:
-        prefix = template.ranks[: len(template.ranks) - template.need + 1]
-        candidates = np.unique(block[(left >= template.need) & np.isin(held_rank, prefix)])
-        inside = np.isin(held_rank, template.ranks) & np.isin(block, candidates)
-        held, count = np.unique(block[inside], return_counts=True)
-        enough = count >= template.need
-        rows, most = _across_breaks(template, prefix, rank, found.text, breaks)
-        out.append((np.concatenate((lines.text[held[enough]], rows)), np.concatenate((count[enough], most)) / len(template.ranks)))
+        places = np.full(len(index.hashes), -1)
+        places[template.ranks] = np.arange(len(template.ranks))
+        place = places[rank[known]]
+        word = known[place >= 0]
+        out.append(_matching_blocks(template, word, place[place >= 0], found.text[word]))
     return out
 
 
@@ -160,8 +152,7 @@ def find_licences(docs: DataFrame, index: Index) -> DataFrame:
 
     def run(part: pa.RecordBatch) -> list[pa.Array]:
         n = part.num_rows
-        source = texts(part.column("text"))
-        found = _words(source)
+        found = _words(texts(part.column("text")))
         count = np.bincount(found.text, minlength=n)
         first_of = np.cumsum(count) - count
         base: list[set[str]] = [set() for _ in range(n)]
@@ -175,9 +166,9 @@ def find_licences(docs: DataFrame, index: Index) -> DataFrame:
             for row in found.text[at]:
                 base[row].add(label)
                 score[row] = 1.0
-        for template, (row, share) in zip(index.templates, template_matches(source, found, index), strict=True):
+        for template, (row, share) in zip(index.templates, template_matches(found, index), strict=True):
             np.maximum.at(score, row, share)
-            for r in row:
+            for r in np.unique(row):
                 extra[r].add(template.label)
         at = np.concatenate(starts)
         row, place = found.text[at], at - first_of[found.text[at]]
