@@ -68,6 +68,36 @@ def feature_set_gains(runs: DataFrame) -> DataFrame:
         "algorithm", "window_s", "feature_set", "added_group", "n_runs", "best_f1", (F.col("best_f1") - F.col("_before")).alias("gain"))
 
 
+#: A tenth of the runs of an algorithm and width count as its best.
+BEST_SHARE = 0.1
+
+
+def best_parameter_ranges(runs: DataFrame) -> DataFrame:
+    """Parameter values of the best runs of each algorithm and width, beside all that were tried.
+
+    The best runs are the top tenth by F1, rounded up, and those that tie with
+    the last of them.  ``low`` and ``high`` bound numbers, ``choices`` lists
+    texts; other values in ``params`` are left out.
+    """
+    group = ["algorithm", "window_s"]
+    scored = distinct_runs(runs).where(F.col("f1_score").isNotNull() & ~F.isnan("f1_score"))
+    least = scored.groupBy(*group).agg(F.expr(f"percentile_disc({BEST_SHARE}) WITHIN GROUP (ORDER BY f1_score DESC)").alias("_least"))
+    same = F.col("r.algorithm").eqNullSafe(F.col("l.algorithm")) & F.col("r.window_s").eqNullSafe(F.col("l.window_s"))
+    rated = scored.alias("r").join(least.alias("l"), same).select(
+        "r.algorithm", "r.window_s", (F.col("f1_score") >= F.col("_least")).alias("best"),
+        F.explode(F.from_json("params", "map<string,variant>")).alias("parameter", "value"))
+    kind = F.schema_of_variant("value")
+    text = F.when(kind == "STRING", F.try_variant_get("value", "$", "string"))
+    number = F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get("value", "$", "double"))
+    values = rated.select(*group, "best", "parameter", text.alias("text"), number.alias("number")).where("text IS NOT NULL OR number IS NOT NULL")
+    good = F.when(F.col("best"), F.col("number"))
+    return values.groupBy(*group, "parameter").agg(
+        F.count(F.lit(1)).alias("n_runs"), F.count_if("best").alias("n_best"), F.min(good).alias("low"), F.max(good).alias("high"),
+        F.min("number").alias("tried_low"), F.max("number").alias("tried_high"),
+        F.array_sort(F.collect_set(F.when(F.col("best"), F.col("text")))).alias("choices"),
+    ).where("n_best > 0")
+
+
 def run_score_summary(runs: DataFrame) -> DataFrame:
     """Run count and mean/max of F1 and accuracy per algorithm and width."""
     return distinct_runs(runs).groupBy("algorithm", "window_s").agg(

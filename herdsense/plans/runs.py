@@ -33,6 +33,11 @@ def feature_set_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.feature_set_gains(_runs(spark, data_dir))
 
 
+def best_parameter_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which parameter values the best runs used, to narrow the next search."""
+    return runs.best_parameter_ranges(_runs(spark, data_dir))
+
+
 def sequence_test_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged test class counts of sequence runs, one row per run and class."""
     return runs.sequence_test_class_counts(_runs(spark, data_dir))
@@ -77,6 +82,26 @@ SELECT b.algorithm, b.window_s, b.feature_set, b.g[-1] AS added_group, b.n_runs,
 FROM b LEFT JOIN b s ON s.algorithm = b.algorithm AND s.window_s = b.window_s AND s.g = b.g[:-2]
 """
 
+BEST_PARAMETER_RANGES_SQL = f"""
+WITH r AS (
+  SELECT algorithm, window_s, params,
+         10 * (rank() OVER (PARTITION BY algorithm, window_s ORDER BY f1_score DESC) - 1) < count(*) OVER (PARTITION BY algorithm, window_s) AS best
+  FROM {_DISTINCT} WHERE f1_score IS NOT NULL AND NOT isnan(f1_score)
+),
+k AS (SELECT *, unnest(json_keys(params)) AS parameter FROM r),
+v AS (SELECT *, json_extract(params, '$."' || parameter || '"') AS v FROM k),
+t AS (
+  SELECT algorithm, window_s, parameter, best,
+         CASE WHEN json_type(v) = 'VARCHAR' THEN v ->> '$' END AS txt,
+         CASE WHEN json_type(v) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(v AS DOUBLE) END AS num
+  FROM v
+)
+SELECT algorithm, window_s, parameter, count(*) AS n_runs, count(*) FILTER (best) AS n_best, min(num) FILTER (best) AS low,
+       max(num) FILTER (best) AS high, min(num) AS tried_low, max(num) AS tried_high,
+       coalesce(list_sort(list(DISTINCT txt) FILTER (best AND txt IS NOT NULL)), []) AS choices
+FROM t WHERE txt IS NOT NULL OR num IS NOT NULL GROUP BY algorithm, window_s, parameter HAVING count(*) FILTER (best) > 0
+"""
+
 SEQUENCE_TEST_CLASS_COUNTS_SQL = f"""
 SELECT run_id, e.label AS label, e.n AS n,
        CASE WHEN n_test = 0 THEN NULL ELSE e.n / n_test END AS share
