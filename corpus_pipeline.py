@@ -24,11 +24,20 @@ from herdsense.tables import read_table
 LEAST_SHARED = 8
 
 
+def _spare_name(docs: DataFrame) -> str:
+    """A column name that ``docs`` does not use."""
+    name, taken = "_key", {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules.  Null texts go."""
     rejected = judge_documents(docs).filter(~F.col("kept")).select("doc_id", "text_key", "lang", "source").distinct()
-    d, r = docs.withColumn("_key", F.xxhash64("text")).alias("d"), rejected.alias("r")
-    same = F.col("d._key") == F.col("r.text_key")  # a verdict depends on text, language and source alone
+    key = _spare_name(docs)
+    d, r = docs.withColumn(key, F.xxhash64("text")).alias("d"), rejected.alias("r")
+    same = F.col(f"d.{key}") == F.col("r.text_key")  # a verdict depends on text, language and source alone
     for column in ("doc_id", "lang", "source"):
         same &= F.col(f"d.{column}").eqNullSafe(F.col(f"r.{column}"))
     return d.join(r, same, "left_anti").select(docs.columns)
@@ -43,8 +52,9 @@ def deduplication_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     key = F.xxhash64("text")
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key.alias("text_key"))  # named ones come first
     kept = near_duplicates(docs.select(row.alias("doc_id"), "text"), size=5, threshold=80).filter("kept").select("doc_id.*").distinct()
-    d, k = docs.withColumn("_key", key).dropDuplicates(["doc_id", "_key"]).alias("d"), kept.alias("k")
-    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d._key") == F.col("k.text_key"))
+    name = _spare_name(docs)
+    d, k = docs.withColumn(name, key).dropDuplicates(["doc_id", name]).alias("d"), kept.alias("k")
+    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col(f"d.{name}") == F.col("k.text_key"))
     return d.join(k, same, "left_semi").select(docs.columns)
 
 
@@ -53,9 +63,10 @@ def decontamination_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Shorter items, such as one-word answers, drop nothing.
     """
+    key = _spare_name(docs)
     keyed = docs.select(F.xxhash64("text").alias("doc_id"), "text")
-    found = find_passages(keyed, read_table(spark, sf_dir, "benchmark")).filter(F.col("n_equal") >= LEAST_SHARED).select(F.col("doc_id").alias("_key")).distinct()
-    return docs.withColumn("_key", F.xxhash64("text")).join(stored(found, "contaminated"), "_key", "left_anti").select(docs.columns)
+    found = find_passages(keyed, read_table(spark, sf_dir, "benchmark")).filter(F.col("n_equal") >= LEAST_SHARED).select(F.col("doc_id").alias(key)).distinct()
+    return docs.withColumn(key, F.xxhash64("text")).join(stored(found, "contaminated"), key, "left_anti").select(docs.columns)
 
 
 def redaction_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
