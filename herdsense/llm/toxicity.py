@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 
 from herdsense.llm.labelled import MOST_ROWS, held_out, training_labels
 from herdsense.llm.tables import documents, map_texts, stored
-from herdsense.llm.words import ALPHANUMERIC, Texts, hashes, texts, words
+from herdsense.llm.words import ALPHANUMERIC, LOWER, Texts, mixed, texts, words
 from herdsense.tables import read_table
 
 BUCKETS = 1 << 17  # for each part of a word
@@ -42,7 +42,13 @@ SIZE = 2 * PARTS  # values per word
 def word_buckets(source: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Text row of each word and the bucket of each of its parts; every part has a range of the table."""
     found = words(source, ALPHANUMERIC, lower=True)
-    keys = [found.hash, *(hashes(source.data, found.start, np.minimum(found.end, found.start + n), lower=True) for n in BEGINNINGS)]
+    keys, beginning = [found.hash], np.zeros(len(found.hash), np.uint64)
+    for i in range(max(BEGINNINGS)):
+        at = found.start + i
+        letter = np.where(at < found.end, LOWER[source.data[np.minimum(at, len(source.data) - 1)]], 0)
+        beginning = (beginning << np.uint64(8)) | letter.astype(np.uint64)
+        if i + 1 in BEGINNINGS:
+            keys.append(mixed(beginning))
     return found.text, np.column_stack([(key & np.uint64(BUCKETS - 1)).astype(np.int32) + i * BUCKETS for i, key in enumerate(keys)])
 
 
