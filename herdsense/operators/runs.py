@@ -19,21 +19,34 @@ def distinct_runs(runs: DataFrame) -> DataFrame:
     return runs.dropDuplicates(["run_id"])
 
 
+#: Scores from 0 to 1 are ranked in this many ranges.
+SCORE_RANGES = 1000
+
+
 def rank_results(runs: DataFrame) -> DataFrame:
     """Rank by weighted F1: tabular runs within their width, sequence runs all together.
 
     ``rank`` is 1 + the number of runs of the group with a strictly larger
-    F1; a run without F1 gets no rank.
+    F1; a run without F1 gets no rank.  Ranks come from the number of runs per
+    score, added up within ranges of scores and over the ranges, so no task
+    sorts a whole group.
     """
     group = F.when(F.col("algorithm") == F.lit(SEQUENCE_ALGORITHM), F.lit("sequence")).otherwise(
-        F.concat(F.lit("width:"), F.col("window_s").cast("string"))
-    )
-    scored = distinct_runs(runs).withColumn("_group", group)
-    rank = F.rank().over(Window.partitionBy("_group").orderBy(F.col("f1_score").desc_nulls_last()))
-    return scored.select(
-        "run_id", "algorithm", "feature_set", "window_s", "time_steps", "label_threshold", "accuracy", "f1_score",
-        F.when(F.col("f1_score").isNotNull(), rank).cast("int").alias("rank"),
+        F.concat(F.lit("width:"), F.coalesce(F.col("window_s").cast("string"), F.lit("")))
     )
+    scored = distinct_runs(runs).withColumn("_group", F.coalesce(group, F.lit("")))
+    span = F.floor(F.least(F.greatest(F.col("f1_score") * SCORE_RANGES, F.lit(0.0)), F.lit(float(SCORE_RANGES))))
+    counts = scored.where(F.col("f1_score").isNotNull()).groupBy("_group", "f1_score").agg(F.count(F.lit(1)).alias("_n")).withColumn("_span", span)
+
+    def above(*within: str, by: str):
+        larger = Window.partitionBy(*within).orderBy(F.col(by).desc()).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_n").over(larger), F.lit(0))
+
+    spans = counts.groupBy("_group", "_span").agg(F.sum("_n").alias("_n")).select("_group", "_span", above("_group", by="_span").alias("_higher"))
+    ranks = counts.withColumn("_above", above("_group", "_span", by="f1_score")).join(spans, ["_group", "_span"]).select(
+        "_group", "f1_score", (F.col("_higher") + F.col("_above") + 1).cast("int").alias("rank"))
+    return scored.join(ranks, ["_group", "f1_score"], "left").select(
+        "run_id", "algorithm", "feature_set", "window_s", "time_steps", "label_threshold", "accuracy", "f1_score", "rank")
 
 
 def best_run_per_algorithm(runs: DataFrame) -> DataFrame:

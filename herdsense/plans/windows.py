@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdsense.operators import posture, rolling, samples, windows
+from herdsense.operators import posture, rates, rhythm, rolling, samples, windows
 from herdsense.operators.windows import (
     EIGHTEEN_STATS, GRID_THRESHOLDS, GRID_WIDTHS, SEVEN_MEANS, SWEEP_WIDTHS, TWELVE_STATS,
 )
 from herdsense.plans import _sql
+from herdsense.plans.motion import SAMPLING_RATE_SQL
 from herdsense.tables import ACCEL_READINGS, cut_lineage, read_table
 
 
@@ -68,6 +69,12 @@ def grid_window_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.grid_window_cache(posture.enrich_global(_samples(spark, data_dir)), GRID_WIDTHS)
 
 
+def window_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dominant movement frequency of each 10-second window and how much of the movement it explains."""
+    s = _samples(spark, data_dir)
+    return rhythm.window_rhythm(s, rates.sampling_rate(samples.sample_gaps(s)), 10)
+
+
 def subject_window_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coherent windows per animal over the width x threshold grid, with each animal's share."""
     return windows.subject_window_yield(_samples(spark, data_dir), GRID_WIDTHS, GRID_THRESHOLDS)
@@ -194,3 +201,17 @@ SELECT subject, from_label, label AS to_label, count(*) AS n_pairs,
 FROM p WHERE prev_b IS NOT NULL
 GROUP BY subject, from_label, label
 """
+
+WINDOW_RHYTHM_SQL = f"""
+WITH s AS (SELECT subject, b, (epoch_us(local_ts) - b) / 1e6 AS t, x_g, y_g, z_g FROM ({_sql.bucketed(_sql.GRAVITY, 10)}) WHERE mag IS NOT NULL),
+n AS (SELECT subject, b, count(*) AS n_samples FROM s GROUP BY ALL HAVING count(*) >= 10),
+w AS (SELECT s.*, f, cos(2 * pi() * f * t) AS c, sin(2 * pi() * f * t) AS d
+      FROM s JOIN ({SAMPLING_RATE_SQL}) r USING (subject) JOIN (SELECT range / 20.0 AS f FROM range(4, 101)) ON f <= 0.45 * fs_hz + 1e-9),
+m AS (SELECT subject, b, f, var_pop(c) AS cc, var_pop(d) AS dd, covar_pop(c, d) AS cd, var_pop(x_g) + var_pop(y_g) + var_pop(z_g) AS v,
+             {", ".join(f"covar_pop({a}_g, {k}) AS {a}{k}" for a in "xyz" for k in "cd")} FROM w GROUP BY ALL),
+p AS (SELECT subject, b, f, ({" + ".join(f"{a}c * {a}c * dd - 2 * {a}c * {a}d * cd + {a}d * {a}d * cc" for a in "xyz")}) / (cc * dd - cd * cd) / v AS strength
+      FROM m WHERE v > 1e-20),
+best AS (SELECT *, max(strength) OVER (PARTITION BY subject, b) AS top FROM p)
+SELECT subject, make_timestamp(b) AS local_ts, n_samples, peak_hz, strength
+FROM n LEFT JOIN (SELECT subject, b, min(f) AS peak_hz, arg_min(strength, f) AS strength FROM best WHERE strength >= top - 1e-6 GROUP BY ALL) USING (subject, b)
+"""

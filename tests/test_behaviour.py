@@ -1,6 +1,7 @@
 """Cleaning, logistic regression and behaviour records."""
 
 import datetime as dt
+import itertools
 import os
 
 import numpy as np
@@ -184,3 +185,47 @@ def test_search_picks_the_penalty_with_the_best_folds(spark, windows_by_animal):
                 scores[c] += _scores(list(own.behavioral_category), guess)[3] / 3
         assert np.isclose(got[name].cv_f1, max(scores.values())) and np.isclose(scores[got[name].C], got[name].cv_f1)
         assert got[name].n_test == (rows.split == "test").sum()
+
+
+def test_course_is_the_best_of_all(spark):
+    """Made-up stretches with every mix of observed and unobserved windows, against a trial of all courses."""
+    from herdsense.models.course import complete_course
+
+    rng, labels, start = np.random.default_rng(3), ["a", "b", "c"], dt.datetime(2024, 5, 1)
+    known, unknown = {}, {}
+    for animal in ("x", "y"):
+        for i in range(60):
+            at = (animal, start + dt.timedelta(seconds=5 * i))
+            if i % 7 == 6:
+                continue  # nothing recorded
+            if rng.random() < 0.5:
+                known[at] = str(rng.choice(labels, p=[0.6, 0.3, 0.1]))
+            else:
+                unknown[at] = rng.dirichlet([0.5] * 3)
+    observed = spark.createDataFrame([(*at, v) for at, v in known.items()], "subject string, local_ts timestamp_ntz, label string")
+    scored = spark.createDataFrame([(*at, p.tolist()) for at, p in unknown.items()], "subject string, local_ts timestamp_ntz, p array<double>")
+    got = {(r.subject, r.local_ts): r.label for r in complete_course(observed, scored, labels, 5).collect()}
+    assert set(got) == set(unknown)
+
+    def then(at):
+        return at[0], at[1] + dt.timedelta(seconds=5)
+
+    pairs = [(v, known[then(at)]) for at, v in known.items() if then(at) in known]
+    share = {c: list(known.values()).count(c) / len(known) for c in labels}
+
+    def total(stretch, course):
+        value = sum(np.log(unknown[at][labels.index(c)] / share[c]) for at, c in zip(stretch, course) if at in unknown)
+        return value + sum(np.log((pairs.count((a, b)) + 1) / (sum(p[0] == a for p in pairs) + 3)) for a, b in itertools.pairwise(course))
+
+    for animal, first in itertools.product("xy", range(0, 60, 7)):
+        stretch = [at for i in range(first, first + 6) if (at := (animal, start + dt.timedelta(seconds=5 * i))) in known or at in unknown]
+        best = max(total(stretch, c) for c in itertools.product(*[[known[at]] if at in known else labels for at in stretch]))
+        assert np.isclose(total(stretch, [known.get(at) or got[at] for at in stretch]), best)
+
+
+def test_timeline_keeps_observations_and_fills_the_rest(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    found = behaviour.behaviour_windows(behaviour.clean_sample_table(spark, d))
+    rows = behaviour.behaviour_timeline(spark, d).toPandas()
+    assert (rows.observed.sum(), (~rows.observed).sum()) == (found.observed.count(), found.unobserved.count())
+    assert not rows.duplicated(["subject", "local_ts"]).any() and rows.label.notna().all()
