@@ -1,12 +1,13 @@
 """Result files and the restart-safe sample table."""
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from herdsense.sources import ingest, results
-from herdsense.sources.sample_table import SampleTable
+from herdsense.sources.sample_table import SAMPLE_COLUMNS, SampleTable
 from herdsense.tables import read_table
 
 
@@ -27,11 +28,23 @@ def test_sample_table_resumes_without_doubling(spark, odd):
     assert ingest.ingest_incremental(table, a, m, r, batch_size=1, max_batches=2) == 2
     ingest.ingest_incremental(table, a, m, r, batch_size=3)
     ingest.ingest_incremental(table, a, m, r, batch_size=3)
-    first = table.log().orderBy("seq").first()["archive_id"]
-    ingest.ingest_batch(table, a, m, r, [first])
+    ingest.ingest_batch(table, a, m, r, table.log().orderBy("seq").limit(1).select("archive_id"))
     got = table.read()
     assert got.count() == got.select("sample_id").distinct().count()
     from herdsense.sources import landing
 
     want = landing.read_workbooks(landing.select_members(a, m), r).select(got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_batches_follow_the_landing_order(spark, tmp_path):
+    start = dt.datetime(2024, 5, 1)
+    hours = [70, 3, 3, 30, 29, None, 100, 5]
+    rows = [(i, "a.zip" if i != 6 else "a.txt", "landing", 1, None if h is None else start + dt.timedelta(hours=h)) for i, h in enumerate(hours)]
+    archives = spark.createDataFrame(rows, "archive_id long, file_name string, folder string, size_bytes long, landed_at timestamp_ntz")
+    table = SampleTable(spark, str(tmp_path / "t"))
+    assert table.read().isEmpty()
+    done = archives.where("archive_id = 2").select("archive_id")
+    table.commit_batch(done.limit(0).select("archive_id", *[F.lit(None).cast("string").alias(c) for c in SAMPLE_COLUMNS]), done)
+    got = {r.archive_id: r.batch for r in ingest.pending_batches(table, archives, 2).collect()}
+    assert got == {5: 0, 1: 0, 7: 1, 4: 1, 3: 2, 0: 2}

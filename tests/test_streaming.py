@@ -47,7 +47,8 @@ def test_a_reading_in_two_archives_stays_one_row(spark, tmp_path):
     table = SampleTable(spark, str(tmp_path / "t"))
     for archive, x in ((9, 1.0), (4, 2.0)):
         rows = [(1, "A1", START, x, None, None, None), (None, "A1", START, x, None, None, None)]
-        table.commit_batch(spark.createDataFrame(rows, SAMPLE_TABLE_SCHEMA).withColumn("archive_id", F.lit(archive).cast("long")), [archive])
+        own = spark.createDataFrame(rows, SAMPLE_TABLE_SCHEMA).withColumn("archive_id", F.lit(archive).cast("long"))
+        table.commit_batch(own, own.select("archive_id"))
     assert sorted((r.sample_id or 0, r.x) for r in table.read().collect()) == [(0, 1.0), (0, 2.0), (1, 2.0)]
 
 
