@@ -75,6 +75,8 @@ def window_rhythm(samples: DataFrame, rates: DataFrame, width_s: int = 10) -> Da
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         return _window_rhythm(rows) if len(rows) >= MIN_SAMPLES else pd.DataFrame()
 
-    found = given.groupBy("subject", "bucket_us").applyInPandas(
+    # the fits cost far more than their few bytes suggest, so partitions are not merged by size
+    spread = given.repartition(int(given.sparkSession.conf.get("spark.sql.shuffle.partitions")), "subject", "bucket_us")
+    found = spread.groupBy("subject", "bucket_us").applyInPandas(
         run, "subject string, bucket_us long, n_samples long, peak_hz double, strength double")
     return found.select("subject", micros_to_ntz("bucket_us").alias("local_ts"), "n_samples", "peak_hz", "strength")
