@@ -22,12 +22,11 @@ READINGS_SCHEMA = (
 
 def reading_stream(spark: SparkSession, folder: str, pattern: str = "accel_readings*.parquet",
                    max_files_per_trigger: int = 16) -> DataFrame:
-    """Readings landing as Parquet files in ``folder`` (files matching ``pattern``)."""
+    """Readings landing in ``folder`` as Parquet files, or folders of part files, that match ``pattern``."""
     return (
         spark.readStream.schema(READINGS_SCHEMA)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
+        .parquet(os.path.join(folder, pattern))
     )
 
 

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from herdsense.plans import streaming
 from herdsense.sources import ingest
 from herdsense.sources.landing import SAMPLE_TABLE_SCHEMA
 from herdsense.sources.sample_table import SampleTable
@@ -56,3 +57,14 @@ def test_error_table_can_be_written_again(spark, odd, tmp_path):
     tables = [read_table(spark, odd, t) for t in ("archives", "archive_members", "accel_readings")]
     first, second = (spark.read.parquet(ingest.write_errors(*tables, str(tmp_path))) for _ in range(2))
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+
+
+def test_readings_stored_as_a_folder_of_part_files(spark, tmp_path):
+    for first in (0, 20, 40):
+        _arrive(spark, str(tmp_path / "parts"), str(first), first, 20)
+    every = spark.read.parquet(f"{tmp_path}/parts/*")
+    every.repartition(3).write.parquet(str(tmp_path / "accel_readings.parquet"))
+    rate = streaming.streaming_sampling_rate(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in rate] == [("A1", 60, START, START + dt.timedelta(seconds=59), 1.0)]
+    assert streaming.streaming_window_means(spark, str(tmp_path)).agg(F.sum("n_samples")).first()[0] == 60
+    assert streaming.streaming_coherent_labels(spark, str(tmp_path)).count() == 6
