@@ -68,3 +68,10 @@ def test_readings_stored_as_a_folder_of_part_files(spark, tmp_path):
     assert [tuple(r) for r in rate] == [("A1", 60, START, START + dt.timedelta(seconds=59), 1.0)]
     assert streaming.streaming_window_means(spark, str(tmp_path)).agg(F.sum("n_samples")).first()[0] == 60
     assert streaming.streaming_coherent_labels(spark, str(tmp_path)).count() == 6
+
+
+def test_part_files_are_ingested_once(spark, odd, tmp_path):
+    for table in ("archives", "archive_members", "accel_readings"):
+        read_table(spark, odd, table).repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    got, want = streaming.streaming_ingest(spark, str(tmp_path)), streaming.streaming_ingest(spark, odd)
+    assert got.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
