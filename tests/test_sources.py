@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from herdsense.sources import ingest, results
 from herdsense.sources.sample_table import SAMPLE_COLUMNS, SampleTable
+from herdsense.streaming.readings import READINGS_SCHEMA
 from herdsense.tables import read_table
 
 
@@ -48,3 +49,17 @@ def test_batches_follow_the_landing_order(spark, tmp_path):
     table.commit_batch(done.limit(0).select("archive_id", *[F.lit(None).cast("string").alias(c) for c in SAMPLE_COLUMNS]), done)
     got = {r.archive_id: r.batch for r in ingest.pending_batches(table, archives, 2).collect()}
     assert got == {5: 0, 1: 0, 7: 1, 4: 1, 3: 2, 0: 2}
+
+
+def test_a_backlog_of_many_batches_takes_few_passes(spark, tmp_path):
+    landed = dt.datetime(2024, 4, 1)
+    archives = spark.createDataFrame(
+        [(i, "landing", f"{i}.zip", landed + dt.timedelta(hours=i), 1) for i in range(11)],
+        "archive_id long, folder string, file_name string, landed_at timestamp_ntz, size_bytes long")
+    members = spark.createDataFrame([(100 + i, i, "Processed/a.xlsx", 1) for i in range(11)], "member_id long, archive_id long, member_path string, size_bytes long")
+    readings = spark.createDataFrame([(i, 100 + i, 1, "A1", landed, 1.0, 2.0, 3.0, None) for i in range(11)], READINGS_SCHEMA)
+    table = SampleTable(spark, str(tmp_path))
+    assert ingest.ingest_incremental(table, archives, members, readings, batch_size=1) == 11
+    assert {r.archive_id: r.seq for r in table.log().collect()} == {i: i for i in range(11)}
+    assert len(os.listdir(table.data_root)) <= ingest.MAX_PASSES
+    assert sorted(r.sample_id for r in table.read().collect()) == list(range(11))
