@@ -132,3 +132,10 @@ def test_svm_says_when_it_has_not_converged(spark):
     df = spark.createDataFrame(rows, "id long, u double, v double, cls string")
     with pytest.warns(UserWarning, match="max_iter"):
         assert fit_predict("SVM (RBF)", {"max_iter": 2}, df, df, ["u", "v"], "cls", ["id"]).count() == 200
+
+
+def test_logistic_regression_always_reaches_the_optimum(spark):
+    df = _blobs(spark, 240, seed=3)
+    p = [np.vstack(fit_predict("LogisticRegression", {"C": 1.0} | more, df, df, ["a", "b", "c"], "cls", ["id"]).toPandas().sort_values("id")["p"])
+         for more in ({}, {"max_iter": 1})]
+    assert np.allclose(*p, rtol=1e-6)
