@@ -44,10 +44,6 @@ NEEDED = {"email": "@", "address": "@", "phone": "+"}
 #: Words that introduce a credential, followed by an assignment.
 INTRODUCED = r"(?i)(?:token|secret|passw(?:or)?d|api.?key|credential)s?[\"']?\s*[=:]\s*[\"']?$"
 
-#: Documents that the trees are fitted and calibrated on, in expectation.
-SAMPLE = 20_000
-#: Steps in which a share of the documents can be drawn, far more than there are documents.
-DRAWS = 1 << 50
 #: Share of selected candidates that must be personal on the calibration half.
 PRECISION = 0.95
 CONTEXT = 24
@@ -177,22 +173,21 @@ def _probability(trees: list[tuple[float, object]], features: Column) -> Column:
     return 1 / (1 + F.exp(-2 * margin))
 
 
-def fit_selector(docs: DataFrame, sample: int = SAMPLE) -> Selector:
-    """Fits the trees on about ``sample`` documents and calibrates a threshold per generator.
+def fit_selector(docs: DataFrame) -> Selector:
+    """Fits the trees on one half of all documents and calibrates a threshold per generator on the other.
 
     Without candidates of both classes nothing is learnt, and no span is added.
     """
-    share = min(1.0, sample / max(docs.count(), 1))
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(DRAWS))
-    part = docs.select("text", draw.alias("draw")).filter(F.col("draw") < int(share * DRAWS))
-    found = _candidates(checked_spans(part), list(CANDIDATES))
-    found = found.select((F.col("draw") % 2).alias("half"), "base", F.explode("candidates").alias("span"))
+    half = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2))
+    found = _candidates(checked_spans(docs.select("text", half.alias("half"))), list(CANDIDATES))
+    # an outer explode: the filter that a plain one implies would search every text once more
+    found = found.select("half", "base", F.explode_outer("candidates").alias("span")).filter(F.col("span").isNotNull())
     personal = _overlaps(F.col("span")) | F.col("span.introduced")
     table = stored(found.select("half", "span.rank", "span.features", personal.cast("double").alias("label")), "span-candidates")
     fit = table.filter("half = 0")
     if fit.select("label").distinct().count() < 2:
         return Selector([], {})
-    ready = fit.coalesce(1).withColumn("features", array_to_vector("features"))  # a bounded sample, many short jobs
+    ready = fit.withColumn("features", array_to_vector("features"))
     model: GBTClassificationModel = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, maxBins=32, seed=7).fit(ready)
     trees = [(w, _tree(t._call_java("rootNode"))) for w, t in zip(model.treeWeights, model.trees, strict=True)]
 
