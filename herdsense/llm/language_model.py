@@ -5,20 +5,19 @@ It looks for the byte behind the longest known context; if it was not seen
 there, the model pays for an escape and tries the context without its first
 byte, where the symbols that it has ruled out no longer take up probability.
 
-The trie of contexts is counted over all training texts.  It is kept as sorted
-arrays, one set for each depth, and has the nodes that make up a fixed share of
-the corpus at least.  That bounds its size, so every worker gets a copy.
+All contexts of the training texts count, however rare.  Every worker gets the
+probabilities of the frequent grams; those of all others come from a join.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,8 +27,8 @@ from herdsense.llm.words import Texts, slices, texts, words
 
 #: Bytes of context.  A gram is a context and the symbol behind it.
 ORDER = 4
-#: A node of the trie, or a word that every worker knows, is at least one in so many of its kind.
-NODES = 1 << 20
+#: A gram or word that every worker knows is at least one in so many of its kind.
+SHARED = 1 << 22
 #: The end of a text as a symbol, and the bytes before its start: no UTF-8 text has this byte.
 END = 0xFF
 SYMBOLS = 256
@@ -62,70 +61,35 @@ def gram_chunks(source: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
         yield key, inside[low:high], row, np.maximum(first[row] - low, 0)
 
 
-class Depth(NamedTuple):
-    """Contexts of one length and the grams that continue them, both sorted by key."""
-
-    context: np.ndarray
-    weight: np.ndarray  # occurrences of the context plus its distinct symbols
-    escape: np.ndarray  # the part of the weight without a gram in the trie
-    ruled_out: np.ndarray  # weight of its symbols in the context without the first byte
-    gram: np.ndarray
-    count: np.ndarray
-
-
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
     return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
 
 
-def _last(key: np.ndarray, n: int) -> np.ndarray:
-    return key & np.uint64((1 << 8 * n) - 1)
-
-
-class PartialMatching(NamedTuple):
-    depths: list[Depth]  # by length of context, from none
-
-    def log_probability(self, gram: np.ndarray) -> np.ndarray:
-        """log10 probability of each gram's symbol behind its context."""
-        out, left, taken = np.zeros(len(gram)), np.arange(len(gram)), np.zeros(len(gram))
-        for length in reversed(range(len(self.depths))):
-            d = self.depths[length]
-            key = gram[left]
-            at, known = _find(d.context, _last(key >> np.uint64(8), length))
-            place, seen = _find(d.gram, _last(key, length + 1))
-            if not known.any():
-                continue
-            weight = np.where(known, d.weight[at] - taken[left], 1.0)
-            part = np.where(seen, d.count[place] if len(d.gram) else 0, np.where(known, d.escape[at], 1.0))
-            out[left] += np.log10(part / weight)
-            taken[left] = np.where(known, d.ruled_out[at], 0.0)
-            left = left[~seen]
-        out[left] -= np.log10(SYMBOLS - len(self.depths[0].gram))
-        return out
-
-
-def build_trie(grams: DataFrame, nodes: int = NODES) -> PartialMatching:
-    """The trie of the frequent ones of ``grams`` (key, n), each with all ``ORDER`` bytes of context."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    lengths = F.explode(F.array(*[F.struct(F.lit(k).alias("length"), F.col("key").bitwiseAND(F.lit((1 << 8 * k + 8) - 1)).alias("gram")) for k in range(ORDER + 1)]))
-    shorter = grams.select(lengths.alias("g"), "n").groupBy("g.length", "g.gram").agg(F.sum("n").alias("n"))
-    frequent = F.when(F.col("n") >= total / nodes, F.struct("gram", "n"))
-    contexts = shorter.groupBy("length", F.shiftright("gram", 8).alias("context")).agg(  # 256 grams at most
-        (F.sum("n") + F.count("*")).alias("weight"), F.collect_list(frequent).alias("grams"))
-    table = contexts.filter(F.size("grams") > 0).toArrow()  # ``nodes`` grams of each length at most
-    length, depths = table["length"].to_numpy(), []
-    for k in range(ORDER + 1):
-        part = table.filter(pa.array(length == k)).combine_chunks().sort_by("context")
-        context, weight = part["context"].to_numpy().astype(np.uint64), part["weight"].to_numpy().astype(float)
-        lists = part["grams"].combine_chunks()
-        found = lists.flatten()
-        gram, count = (found.field(i).to_numpy(zero_copy_only=False) for i in range(2))
-        gram, count = gram.astype(np.uint64), count.astype(float)
-        owner = np.repeat(np.arange(len(context)), np.diff(lists.offsets.to_numpy()))
-        below = depths[-1].count[_find(depths[-1].gram, _last(gram, k))[0]] if k and len(gram) else np.zeros(len(gram))
-        order = np.argsort(gram)
-        depths.append(Depth(context, weight, weight - np.bincount(owner, count, len(context)), np.bincount(owner, below, len(context)), gram[order], count[order]))
-    return PartialMatching(depths)
+def _last(key: Column, n: int) -> Column:
+    return key.bitwiseAND(F.lit((1 << 8 * n) - 1))
+
+
+def log_probabilities(grams: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Adds ``p`` to the grams ``wanted`` (key): log10 probability of the symbol behind its context, learnt from ``grams`` (key, n)."""
+    key, p, found, seen, symbol = F.col("key"), F.col("p"), F.col("found"), F.col("seen"), _last(F.col("key"), 1)
+    none = F.array().cast("array<bigint>")
+    rows = wanted.select("key", F.lit(0.0).alias("p"), F.lit(False).alias("found"), none.alias("ruled_out"))
+    for length in reversed(range(ORDER + 1)):
+        counts = grams.groupBy(_last(key, length + 1).alias("gram")).agg(F.sum("n").alias("n"))
+        contexts = counts.groupBy(F.shiftright("gram", 8).alias("context")).agg(  # 256 symbols at most
+            (F.sum("n") + F.count("*")).alias("weight"),
+            F.map_from_entries(F.collect_list(F.struct(_last(F.col("gram"), 1), "n"))).alias("seen"))
+        if length < 2:
+            contexts = F.broadcast(contexts)  # 256 rows at most
+        rows = rows.withColumn("context", _last(F.shiftright("key", 8), length)).join(contexts, "context", "left")
+        taken = F.aggregate("ruled_out", F.lit(0).cast("long"), lambda total, other: total + seen[other])
+        step = F.log10(F.coalesce(seen[symbol], F.size(seen)) / (F.col("weight") - taken))
+        tried = ~found & seen.isNotNull()
+        rows = rows.select(
+            "key", F.when(tried, p + step).otherwise(p).alias("p"), (found | seen[symbol].isNotNull()).alias("found"),
+            F.when(tried & seen[symbol].isNull(), F.map_keys(seen)).otherwise(none).alias("ruled_out"))
+    return rows.select("key", F.when(found, p).otherwise(p - F.log10(SYMBOLS - F.size("ruled_out"))).alias("p"))
 
 
 def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,6 +102,15 @@ def _word_keys(source: Texts) -> tuple[np.ndarray, np.ndarray]:
     return found.text, np.where(found.hash == END_WORD, np.uint64(1), found.hash)
 
 
+def _counted(text: np.ndarray, key: np.ndarray, n: int) -> list[pa.ListArray]:
+    """The distinct keys of each of ``n`` texts, and how often each occurs there."""
+    order = np.lexsort((key, text))
+    text, key = text[order], key[order]
+    new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(key, prepend=0) != 0))
+    ends = pa.array(np.searchsorted(text[new], np.arange(n + 1)).astype(np.int32))
+    return [pa.ListArray.from_arrays(ends, pa.array(v)) for v in (key[new], np.diff(np.append(new, len(key))))]
+
+
 def count_corpus(docs: DataFrame) -> DataFrame:
     """is_word, key and n: how often each word, text end and gram occurs in the texts of ``docs``."""
     schema = StructType.fromDDL("is_word boolean, key long, n long")
@@ -169,7 +142,7 @@ def count_corpus(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("text"), run, schema).groupBy("is_word", "key").agg(F.sum("n").alias("n"))
 
 
-def score_documents(docs: DataFrame, training: DataFrame, nodes: int = NODES) -> DataFrame:
+def score_documents(docs: DataFrame, training: DataFrame, shared: int = SHARED) -> DataFrame:
     """Scores each row of ``docs`` (doc_id, text) by models of all texts of ``training`` (text).
 
     Returns doc_id, n_tokens (words and the end of the text), n_known (those
@@ -179,39 +152,42 @@ def score_documents(docs: DataFrame, training: DataFrame, nodes: int = NODES) ->
     rows are scored each, and learnt from each; more columns are ignored.  Without
     training texts all bytes are equally likely.
 
-    Frequent words are looked up on the workers, all others in one join.
+    Words and grams that are at least one in ``shared`` of their kind are looked
+    up on the workers, all others in one join.  The scores do not depend on it.
     """
     counts = stored(count_corpus(training), "corpus-counts")
-    model = build_trie(counts.filter(~F.col("is_word")), nodes)
-    vocabulary = counts.filter("is_word").select("key", "n")
+    grams, vocabulary = (counts.filter(kind).select("key", "n") for kind in (~F.col("is_word"), F.col("is_word")))
+    behind = Window.partitionBy(F.shiftright("key", 8))  # 256 grams at most
+    seen = stored(grams.select("key", "n", F.log10(F.col("n") / (F.sum("n").over(behind) + F.count("*").over(behind))).alias("p")), "seen-grams")
+    symbols = seen.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = vocabulary.filter(F.col("n") >= total / nodes).toArrow().sort_by("key")  # ``nodes`` words at most
-    known = frequent["key"].to_numpy(), frequent["n"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast((model, known))
+    known = []
+    for table, size, value in ((seen, symbols, "p"), (vocabulary, total, "n")):
+        frequent = table.filter(F.col("n") >= size / shared).select("key", value).toArrow().sort_by("key")  # ``shared`` rows at most
+        known.append((frequent["key"].to_numpy(), frequent[value].to_numpy()))
+    frequent_ones = docs.sparkSession.sparkContext.broadcast(known)
     space = float(total + distinct + 1)
 
     rows = docs.select("doc_id", "text")
-    columns = "row long, n_tokens long, n_known long, base_score double, score double, others array<long>, times array<long>"
+    columns = "row long, n_tokens long, n_known long, base_score double, score double, words array<long>, word_times array<long>, grams array<long>, gram_times array<long>"
     schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(columns)])
 
     def score(part: pa.RecordBatch, row: int) -> pa.RecordBatch:
-        trie, (key, count) = shared.value
+        (gram_key, probability), (key, count) = frequent_ones.value
         source, n = texts(part.column("text")), part.num_rows
-        result = np.zeros(n)
+        result, rare = np.zeros(n), [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
         for gram, symbol, text, start in gram_chunks(source):
-            each, at = np.unique(gram, return_inverse=True)
-            result[text] += np.add.reduceat(np.where(symbol, trie.log_probability(each)[at], 0.0), start)
+            each, place = np.unique(gram.view(np.int64), return_inverse=True)
+            at, found = _find(gram_key, each)
+            value = np.where(found, probability[at], 0.0) if len(probability) else np.zeros(len(each))
+            result[text] += np.add.reduceat(np.where(symbol, value[place], 0.0), start)
+            other = np.flatnonzero(symbol & ~found[place])
+            rare.append((text[np.searchsorted(start, other, "right") - 1], each[place[other]]))
         text, word = _word_keys(source)
         text, word = np.append(text, np.arange(n)), np.append(word, np.full(n, END_WORD)).view(np.int64)
         at, found = _find(key, word)
         base = np.log10(((count[at] if len(count) else np.zeros(len(word))) + 1) / space)
-        # the other words of each text, once each
-        order = np.lexsort((word[~found], text[~found]))
-        text_left, word_left = text[~found][order], word[~found][order]
-        new = np.flatnonzero((np.diff(text_left, prepend=-1) != 0) | (np.diff(word_left, prepend=0) != 0))
-        ends = np.searchsorted(text_left[new], np.arange(n + 1)).astype(np.int32)
-        times = np.diff(np.append(new, len(word_left)))
-        lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(v)) for v in (word_left[new], times)]
+        lists = _counted(text[~found], word[~found], n) + _counted(*map(np.concatenate, zip(*rare, strict=True)), n)
         frequent = np.bincount(text[found], base[found], n).astype(float)  # of no words it is a whole number
         values = [np.arange(row, row + n), np.bincount(text, minlength=n), np.bincount(text[found], minlength=n), frequent, result]
         return pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, values), *lists], names=schema.names)
@@ -224,15 +200,21 @@ def score_documents(docs: DataFrame, training: DataFrame, nodes: int = NODES) ->
                 row += high - low
 
     scored = stored(map_batches(rows, run, schema), "partial-scores")
-    left = scored.select("row", F.explode(F.arrays_zip("others", "times")).alias("word"))
-    left = left.select("row", F.col("word.others").alias("key"), F.col("word.times").alias("times")).join(vocabulary, "key", "left")
-    seen = F.coalesce("n", F.lit(0))
+    unseen = scored.select(F.explode("grams").alias("key")).distinct().join(seen, "key", "left_anti")
+    learnt = vocabulary.select(F.lit(True).alias("is_word"), "key", F.log10((F.col("n") + 1) / space).alias("p")).unionByName(
+        seen.select("key", "p").unionByName(log_probabilities(grams, unseen)).withColumn("is_word", F.lit(False)))
+    left = [scored.select("row", F.lit(word).alias("is_word"), F.explode(F.arrays_zip(F.col(keys).alias("key"), F.col(times).alias("times"))).alias("one"))
+            for word, keys, times in ((True, "words", "word_times"), (False, "grams", "gram_times"))]
+    left = left[0].unionByName(left[1]).select("row", "is_word", "one.*").join(learnt, ["is_word", "key"], "left")
+    value = F.col("times") * F.coalesce("p", F.lit(-math.log10(space)))  # only words can be missing
     left = left.groupBy("row").agg(
-        F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10((seen + 1) / space)).alias("more"))
+        F.sum(F.when(F.col("is_word") & F.col("p").isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),
+        F.sum(F.when(F.col("is_word"), value).otherwise(0.0)).alias("more_base"),
+        F.sum(F.when(F.col("is_word"), 0.0).otherwise(value)).alias("more_score"))
+    more = {c: F.coalesce(f"more_{c}", F.lit(0)) for c in ("known", "base", "score")}
     return scored.join(left, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score")
+        "doc_id", "n_tokens", (F.col("n_known") + more["known"]).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base_score") + more["base"]).alias("base_score"), (F.col("score") + more["score"]).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

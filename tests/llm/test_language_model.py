@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from herdsense.llm.language_model import END, ORDER, build_trie, count_corpus, score_documents
+from herdsense.llm.language_model import END, ORDER, count_corpus, log_probabilities, score_documents
 
 SCHEMA = "doc_id long, text string, row long, key string, n long"
 LOWER = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
@@ -17,28 +17,25 @@ LOWER = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
 class PlainTrie:
     """Partial matching by dictionaries, symbol by symbol."""
 
-    def __init__(self, texts, nodes):
-        self.counts, total = defaultdict(Counter), 0
+    def __init__(self, texts):
+        self.counts = defaultdict(Counter)
         for text in texts:
             data = bytes([END] * ORDER) + text.encode() + bytes([END])
             for i in range(ORDER, len(data)):
-                total += 1
                 for k in range(ORDER + 1):
                     self.counts[data[i - k : i]][data[i]] += 1
-        self.kept = {c: {s: n for s, n in seen.items() if n >= total / nodes} for c, seen in self.counts.items()}
 
     def probability(self, context, symbol):
         p, ruled_out = 1.0, set()
         for k in range(ORDER + 1):
-            seen, kept = self.counts.get(context[k:]), self.kept.get(context[k:])
-            if not kept:
-                ruled_out = set()
+            seen = self.counts.get(context[k:])
+            if not seen:
                 continue
             weight = sum(seen.values()) + len(seen) - sum(seen[s] for s in ruled_out)
-            if symbol in kept:
-                return p * kept[symbol] / weight
-            p *= (weight - sum(n for s, n in kept.items() if s not in ruled_out)) / weight
-            ruled_out = set(kept)
+            if symbol in seen:
+                return p * seen[symbol] / weight
+            p *= len(seen) / weight
+            ruled_out = set(seen)
         return p / (256 - len(ruled_out))
 
     def score(self, text):
@@ -55,15 +52,15 @@ def rows():
     return [(i if i % 9 else None, t, 1, "k", 5) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("nodes", [1 << 20, 500])
-def test_scores_equal_plain_counting(spark, rows, nodes):
+@pytest.mark.parametrize("shared", [1 << 20, 500])
+def test_scores_equal_plain_counting(spark, rows, shared):
     docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
     learnt = [r[1] or "" for r in rows[:70]]
-    got = score_documents(docs, spark.createDataFrame(rows[:70], SCHEMA), nodes).collect()
+    got = score_documents(docs, spark.createDataFrame(rows[:70], SCHEMA), shared).collect()
 
     tokens = lambda text: [*re.findall(r"[^\x20\x09-\x0D]+", text.translate(LOWER)), None]
     counts = Counter(t for text in learnt for t in tokens(text))
-    total, trie = sum(counts.values()), PlainTrie(learnt, nodes)
+    total, trie = sum(counts.values()), PlainTrie(learnt)
     expected = []
     for doc_id, text, *_ in rows:
         own = tokens(text or "")
@@ -75,10 +72,11 @@ def test_scores_equal_plain_counting(spark, rows, nodes):
 
 
 def test_probabilities_add_up_to_one(spark, rows):
-    model = build_trie(count_corpus(spark.createDataFrame(rows, SCHEMA)).filter("not is_word"), 300)
+    learnt = count_corpus(spark.createDataFrame(rows, SCHEMA)).filter("not is_word")
     for context in (b"ba n", b"\xff\xff\xff\xff", b"zzzz", b"xxxx"):
-        grams = (int.from_bytes(context, "big") << 8) + np.arange(256, dtype=np.uint64)
-        assert math.isclose((10 ** model.log_probability(grams)).sum(), 1, rel_tol=1e-9)
+        first = int.from_bytes(context, "big") << 8
+        found = log_probabilities(learnt, spark.range(first, first + 256).withColumnRenamed("id", "key")).collect()
+        assert len(found) == 256 and math.isclose(sum(10**r.p for r in found), 1, rel_tol=1e-9)
 
 
 def test_no_documents_and_nothing_learnt(spark, rows):
