@@ -44,6 +44,16 @@ def test_strengths_equal_least_squares():
             assert np.isclose(got, 1 - (left**2).sum() / moved, atol=1e-9)
 
 
+def test_windows_fitted_together_and_alone():
+    rng = np.random.default_rng(3)
+    starts = [0, 10, 75, 90]
+    times, axes = rng.uniform(0, 10, 400), rng.normal(size=(400, 3))
+    together = rhythm_strengths(times, axes, FREQUENCIES, starts)
+    for i, (low, high) in enumerate(zip(starts, [*starts[1:], 400])):
+        alone = rhythm_strengths(times[low:high], axes[low:high], FREQUENCIES)
+        assert np.allclose(together[:, i], alone[:, 0], rtol=1e-9)
+
+
 def test_rhythm_of_a_turned_sensor(spark):
     rng = np.random.default_rng(4)
     t = np.arange(0, 10, 0.1)
