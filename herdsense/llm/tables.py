@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from herdsense.llm.words import slices
-from herdsense.tables import ensure_package_on_workers, fresh_dir, read_table
+from herdsense.tables import ensure_package_on_workers, read_table, stored
+
+__all__ = ["documents", "map_batches", "map_texts", "stored"]
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,17 +19,6 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared checkpoint folder and read back.
-
-    A lost executor then costs a reread, not a recomputation, and the planner
-    knows the table's size when it picks a join.
-    """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType) -> DataFrame:
     """``mapInArrow`` with this package at hand on the workers."""
     ensure_package_on_workers(df.sparkSession)

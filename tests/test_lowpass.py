@@ -115,3 +115,37 @@ def test_sequence_models_get_filtered_samples(spark, sf001):
     want = adaptive_lowpass(s).toPandas().set_index("sample_id")
     assert np.allclose(got.x_g.loc[want.index], want.x / 16384, equal_nan=True)
     assert not np.allclose(want.x, raw.x.loc[want.index], equal_nan=True)
+
+
+def _series(spark, n):
+    from pyspark.sql import functions as F
+
+    i = F.col("id")
+    return spark.range(n).select(
+        i.alias("sample_id"), F.lit("cow").alias("subject"), F.timestamp_micros(i * 50_000).cast("timestamp_ntz").alias("local_ts"),
+        (F.sin(i) * 900).alias("x"), F.when((i < 9_000) | (i > 39_990), F.cos(i * i) * 100).alias("y"),
+        F.when(i % 7 > 1, F.cos(i * i)).alias("z"), F.lit("Grazing").alias("behavioral_category"))
+
+
+def test_a_long_stretch_of_nulls_does_not_break_a_series_over_chunks(spark):
+    from herdsense.operators.lowpass import adaptive_lowpass, lowpass_plan
+
+    s = _series(spark, 60_000)
+    wn = lowpass_plan(s).first().wn
+    raw = s.toPandas()
+    got = adaptive_lowpass(s, chunk_rows=7_000).toPandas().sort_values("sample_id", ignore_index=True)
+    assert (got.sample_id == raw.sample_id).all() and got.filtered.all()
+    for a in "xyz":
+        here = raw[a].notna()
+        assert (got[a].notna() == here).all()
+        assert np.abs(got[a][here] - exact_filtfilt(wn, raw[a][here].to_numpy())).max() < 1e-6
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_samples_are_shuffled_once(spark):
+    from herdsense.operators.lowpass import adaptive_lowpass
+
+    assert _shuffles(adaptive_lowpass(_series(spark, 2_000))) == 1
