@@ -149,3 +149,14 @@ def test_samples_are_shuffled_once(spark):
     from herdsense.operators.lowpass import adaptive_lowpass
 
     assert _shuffles(adaptive_lowpass(_series(spark, 2_000))) == 1
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_filtered_samples_are_stored_as_a_table(spark):
+    from herdsense.plans.sequence_models import enrich_filtered
+
+    plan = _plan(enrich_filtered(_series(spark, 2_000)))
+    assert "FileScan parquet" in plan and "ExistingRDD" not in plan
