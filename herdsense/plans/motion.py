@@ -230,13 +230,13 @@ def enrich_samples_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Low-passed samples with gravity units, magnitude, ENMO and table-wide ODBA.
 
     Axes that hold a null are left unfiltered, so every axis is either smoothed or as recorded.
-    The filtered samples are materialised once (reliable checkpoint), since
+    The filtered samples are stored once, since
     both the table-wide means and the per-row values read them.
     """
     from herdsense.operators.lowpass import adaptive_lowpass as lowpass
-    from herdsense.tables import cut_lineage
+    from herdsense.tables import stored
 
-    filtered = cut_lineage(lowpass(_samples(spark, data_dir), whole_axes_only=True).drop("filtered"))
+    filtered = stored(lowpass(_samples(spark, data_dir), whole_axes_only=True).drop("filtered"), "filtered-samples")
     e = posture.enrich_global(filtered)
     return e.select(
         "sample_id", "subject", "local_ts", "x_g", "y_g", "z_g", "mag", "enmo", "odba", "behavioral_category",

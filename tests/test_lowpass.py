@@ -160,3 +160,10 @@ def test_filtered_samples_are_stored_as_a_table(spark):
 
     plan = _plan(enrich_filtered(_series(spark, 2_000)))
     assert "FileScan parquet" in plan and "ExistingRDD" not in plan
+
+
+def test_enriched_samples_come_from_a_stored_table(spark, sf001):
+    from herdsense.plans.motion import enrich_samples_adaptive
+
+    plan = _plan(enrich_samples_adaptive(spark, sf001))
+    assert "FileScan parquet" in plan and "ExistingRDD" not in plan
