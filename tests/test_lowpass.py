@@ -167,3 +167,18 @@ def test_enriched_samples_come_from_a_stored_table(spark, sf001):
 
     plan = _plan(enrich_samples_adaptive(spark, sf001))
     assert "FileScan parquet" in plan and "ExistingRDD" not in plan
+
+
+def test_landed_samples_are_merged_once(spark, sf001, monkeypatch):
+    from herdsense.plans import sequence_models
+
+    seen = []
+
+    def stop(keyed):
+        seen.append(_plan(keyed))
+        raise StopIteration
+
+    monkeypatch.setattr(sequence_models, "enrich_filtered", stop)
+    with pytest.raises(StopIteration):
+        sequence_models.archive_to_lstm_score(spark, sf001)
+    assert "FileScan parquet" in seen[0] and "Exchange" not in seen[0]
