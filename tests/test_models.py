@@ -139,3 +139,23 @@ def test_logistic_regression_always_reaches_the_optimum(spark):
     p = [np.vstack(fit_predict("LogisticRegression", {"C": 1.0} | more, df, df, ["a", "b", "c"], "cls", ["id"]).toPandas().sort_values("id")["p"])
          for more in ({}, {"max_iter": 1})]
     assert np.allclose(*p, rtol=1e-6)
+
+
+def test_models_that_leave_out_a_part_share_second_derivatives(spark, monkeypatch):
+    """Twenty-four held-out parts, one label in a single part: the same models as from the other rows alone."""
+    from herdsense.models import logistic
+
+    part = F.concat(F.lit("p"), F.col("id") % 24)
+    df = _blobs(spark, 4800, seed=4).withColumn("part", part).withColumn("a", F.col("a") + F.col("id") % 5 / 5)
+    df = df.withColumn("cls", F.when((F.col("part") == "p7") & (F.col("id") % 9 == 1), "rare").otherwise(F.col("cls"))).localCheckpoint()
+    asked, plain = [], logistic._Fit._sums
+    monkeypatch.setattr(logistic._Fit, "_sums", lambda self, wanted: (asked.extend(w for w in wanted if w.bend), plain(self, wanted))[1])
+    trials = [logistic.Candidate(f"p{i}", c, cols) for i in range(24) for c, cols in ((1.0, None), (0.1, ("a", "c")))]
+    models = logistic.fit_logistic(df, ["a", "b", "c"], "cls", trials, "part")
+    assert len(asked) < 4 * len(trials)
+    for i in (0, 14, 15, 47):
+        cols = list(trials[i].features or ["a", "b", "c"])
+        alone, = logistic.fit_logistic(df.where(F.col("part") != trials[i].without), cols, "cls", [logistic.Candidate(None, trials[i].c)])
+        x = np.random.default_rng(1).normal(size=(50, len(cols)))
+        own = [models[i].labels.index(v) for v in alone.labels]
+        assert np.allclose(models[i].probabilities(x)[:, own], alone.probabilities(x), rtol=1e-6, atol=1e-12)
